@@ -140,3 +140,24 @@ def stamp_load_date(df: DataFrame, load_date: str | dt.date | None = None) -> Da
     day = validate_load_date(load_date)
     cols = [F.col(f"`{c}`") for c in df.columns if c != "load_date"]
     return df.select(*cols, F.lit(day).alias("load_date"))
+
+
+# The staging rules in SQL, for checking staged results in another engine.
+# Each is a SELECT over the raw table of the same name.
+_NUMBER_SQL = r"'\s*[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?\s*'"
+STAGED_TRANSACCIONES_SQL = f"""
+SELECT lower(tipo_transaccion) AS tipo_transaccion, nombre_entidad,
+       CASE WHEN regexp_full_match(cantidad_comprada, {_NUMBER_SQL})
+            THEN TRY_CAST(trim(cantidad_comprada) AS FLOAT) END AS cantidad_comprada,
+       CASE WHEN regexp_full_match(precio, {_NUMBER_SQL})
+            THEN TRY_CAST(trim(precio) AS FLOAT) END AS precio,
+       lower(tipo_energia) AS tipo_energia, load_date
+FROM transacciones"""
+STAGED_CLIENTES_SQL = """
+SELECT upper(tipo_identificacion) AS tipo_identificacion, replace(identificacion, '-', '') AS identificacion,
+       nombre, ciudad, load_date
+FROM clientes"""
+STAGED_PROVEEDORES_SQL = """
+SELECT nombre_proveedor, lower(tipo_energia) AS tipo_energia, load_date
+FROM proveedores"""
+BAD_MEASURE_SQL = "({c} IS NOT NULL AND {c} <> '' AND NOT regexp_full_match({c}, " + _NUMBER_SQL + "))"

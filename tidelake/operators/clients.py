@@ -14,6 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from tidelake.functions.rules import STAGED_CLIENTES_SQL as _C
+from tidelake.functions.rules import STAGED_PROVEEDORES_SQL as _P
+
 
 def _nulls_last(name: str) -> list[Column]:
     return [F.col(name).isNull().alias(f"_{name}_null"), F.col(name).alias(name)]
@@ -119,3 +122,46 @@ def merge_client_load(master: DataFrame | None, load: DataFrame) -> DataFrame:
     out.append(F.least("first_load", "_in_load_date").alias("first_load"))
     out.append(F.greatest("last_load", "_in_load_date").alias("last_load"))
     return merged.select(*out)
+
+
+# Reference SQL, over the raw tables.
+_PICK = "nombre ASC NULLS LAST, ciudad ASC NULLS LAST, tipo_identificacion ASC NULLS LAST"
+LATEST_CLIENTS_SQL = f"""WITH c AS ({_C})
+SELECT identificacion, tipo_identificacion, nombre, ciudad, load_date FROM c WHERE identificacion IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY identificacion ORDER BY load_date DESC, {_PICK}) = 1"""
+CLIENT_HISTORY_SQL = f"""WITH c AS ({_C}),
+per_load AS (SELECT identificacion, load_date, tipo_identificacion, nombre, ciudad FROM c
+             WHERE identificacion IS NOT NULL
+             QUALIFY row_number() OVER (PARTITION BY identificacion, load_date ORDER BY {_PICK}) = 1),
+marked AS (SELECT *, CASE WHEN lag(load_date) OVER w IS NULL
+                  OR NOT (tipo_identificacion IS NOT DISTINCT FROM lag(tipo_identificacion) OVER w
+                          AND nombre IS NOT DISTINCT FROM lag(nombre) OVER w
+                          AND ciudad IS NOT DISTINCT FROM lag(ciudad) OVER w) THEN 1 ELSE 0 END AS opens
+           FROM per_load WINDOW w AS (PARTITION BY identificacion ORDER BY load_date)),
+v AS (SELECT identificacion, load_date AS valid_from, tipo_identificacion, nombre, ciudad FROM marked WHERE opens = 1)
+SELECT identificacion, valid_from,
+       lead(valid_from) OVER (PARTITION BY identificacion ORDER BY valid_from) AS valid_to,
+       tipo_identificacion, nombre, ciudad,
+       lead(valid_from) OVER (PARTITION BY identificacion ORDER BY valid_from) IS NULL AS is_current
+FROM v"""
+_LIST_AS_OF = """(SELECT identificacion, tipo_identificacion, nombre, ciudad FROM c
+   WHERE identificacion IS NOT NULL AND load_date <= '{day}'
+   QUALIFY row_number() OVER (PARTITION BY identificacion ORDER BY load_date DESC, """ + _PICK + """) = 1)"""
+CLIENT_LOAD_DIFF_SQL = f"""WITH c AS ({_C}),
+o AS {_LIST_AS_OF.format(day='2024-02-29')},
+n AS {_LIST_AS_OF.format(day='2024-03-31')}
+SELECT n.identificacion, CASE WHEN o.identificacion IS NULL THEN 'added' ELSE 'changed' END AS change,
+       o.nombre AS old_nombre, o.ciudad AS old_ciudad, n.nombre AS new_nombre, n.ciudad AS new_ciudad
+FROM n LEFT JOIN o ON n.identificacion = o.identificacion
+WHERE o.identificacion IS NULL
+   OR NOT (o.tipo_identificacion IS NOT DISTINCT FROM n.tipo_identificacion
+           AND o.nombre IS NOT DISTINCT FROM n.nombre AND o.ciudad IS NOT DISTINCT FROM n.ciudad)"""
+LATEST_SUPPLIERS_SQL = f"""WITH p AS ({_P})
+SELECT nombre_proveedor, tipo_energia, load_date FROM p WHERE nombre_proveedor IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY nombre_proveedor ORDER BY load_date DESC, tipo_energia ASC NULLS LAST) = 1"""
+UPSERT_CLIENT_MASTER_SQL = f"""WITH c AS ({_C}), latest AS (
+SELECT identificacion, tipo_identificacion, nombre, ciudad FROM c WHERE identificacion IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY identificacion ORDER BY load_date DESC, {_PICK}) = 1),
+span AS (SELECT identificacion, min(load_date) AS first_load, max(load_date) AS last_load
+         FROM c WHERE identificacion IS NOT NULL GROUP BY identificacion)
+SELECT latest.*, span.first_load, span.last_load FROM latest JOIN span USING (identificacion)"""

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from tidelake.functions.rules import STAGED_CLIENTES_SQL as _C
+from tidelake.functions.rules import STAGED_TRANSACCIONES_SQL as _T
 from tidelake.operators.joins import DEFAULT_ROWS_PER_TASK, salted_join
 
 CLIENT_COLUMNS = ["tipo_identificacion", "identificacion", "nombre", "ciudad", "load_date"]
@@ -80,3 +82,32 @@ def sales_with_latest_clients(transacciones: DataFrame, clientes: DataFrame,
     """Q3 against each name's newest client load only, so loads do not multiply."""
     sales = transactions_of_type(transacciones, "venta")
     return _sale_client_pairs(sales, newest_client_rows(clientes), rows_per_task)
+
+
+# Reference SQL for each query, over the raw tables.
+
+CLIENTS_BY_ID_TYPE_SQL = f"WITH c AS ({_C}) SELECT * FROM c WHERE tipo_identificacion = 'CC'"
+CLIENTS_BY_ID_TYPE_LITERAL_SQL = """
+SELECT tipo_identificacion, replace(identificacion, '-', '') AS identificacion, nombre, ciudad, load_date
+FROM clientes WHERE tipo_identificacion = 'CC'"""
+TRANSACTION_TOTALS_SQL = f"""WITH t AS ({_T})
+SELECT tipo_transaccion, nombre_entidad, cantidad_comprada, precio,
+       CAST(cantidad_comprada * precio AS FLOAT) AS total_pagado FROM t"""
+TRANSACTION_TOTALS_FOR_DAY_SQL = f"""WITH t AS ({_T})
+SELECT tipo_transaccion, nombre_entidad, cantidad_comprada, precio,
+       CAST(cantidad_comprada * precio AS FLOAT) AS total_pagado, load_date
+FROM t WHERE load_date = '2024-03-31'"""
+TRANSACTIONS_OF_TYPE_SQL = f"WITH t AS ({_T}) SELECT * FROM t WHERE tipo_transaccion = 'venta'"
+SALES_WITH_CLIENTS_SQL = f"""WITH t AS ({_T}), c AS ({_C})
+SELECT t.nombre_entidad, c.tipo_identificacion, c.identificacion, c.ciudad, t.tipo_energia
+FROM t JOIN c ON t.nombre_entidad = c.nombre WHERE t.tipo_transaccion = 'venta'"""
+SALES_WITH_LATEST_CLIENTS_SQL = f"""WITH t AS ({_T}), c AS ({_C}),
+newest AS (SELECT nombre, max(load_date) AS d FROM c WHERE nombre IS NOT NULL GROUP BY nombre),
+lc AS (SELECT DISTINCT c.tipo_identificacion, c.identificacion, c.nombre, c.ciudad
+       FROM c JOIN newest n ON c.nombre = n.nombre AND c.load_date = n.d)
+SELECT t.nombre_entidad, lc.tipo_identificacion, lc.identificacion, lc.ciudad, t.tipo_energia
+FROM t JOIN lc ON t.nombre_entidad = lc.nombre WHERE t.tipo_transaccion = 'venta'"""
+RESULTS_AS_TEXT_SQL = f"""WITH c AS ({_C})
+SELECT coalesce(tipo_identificacion, '') AS tipo_identificacion, coalesce(identificacion, '') AS identificacion,
+       coalesce(nombre, '') AS nombre, coalesce(ciudad, '') AS ciudad, coalesce(load_date, '') AS load_date
+FROM c WHERE tipo_identificacion = 'CC'"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidelake.operators.lake_queries import amount
+from tidelake.functions.rules import STAGED_TRANSACCIONES_SQL as _T
 
 
 def volume_price_regression(transacciones: DataFrame) -> DataFrame:
@@ -94,3 +95,17 @@ def client_segments(transacciones: DataFrame, clientes: DataFrame, k: int = 5, s
     return model.transform(table).select(
         "nombre_entidad", F.col("_segment").cast("int").alias("segment"), "sales", "active_days",
         "kwh", "avg_price", "billed")
+
+
+# Reference SQL for the regression, over the raw tables.
+VOLUME_PRICE_REGRESSION_SQL = f"""WITH t AS ({_T}), r AS (
+SELECT tipo_transaccion, tipo_energia, CAST(cantidad_comprada AS DOUBLE) AS x, CAST(precio AS DOUBLE) AS y FROM t
+WHERE tipo_transaccion IN ('venta', 'compra') AND cantidad_comprada > 0 AND precio IS NOT NULL),
+g AS (SELECT tipo_transaccion, tipo_energia, count(*) AS n, regr_slope(y, x) AS s, regr_intercept(y, x) AS i,
+             regr_r2(y, x) AS r2, avg(y) AS ybar, var_pop(x) AS vx, var_pop(y) AS vy
+      FROM r GROUP BY tipo_transaccion, tipo_energia)
+SELECT tipo_transaccion, tipo_energia, n,
+       CASE WHEN n >= 2 AND vx > 0 THEN i ELSE ybar END AS intercept,
+       CASE WHEN n >= 2 AND vx > 0 THEN s END AS slope,
+       CASE WHEN n >= 2 AND vx > 0 AND vy > 0 THEN r2 END AS r2
+FROM g"""

@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidelake.functions.rules import bad_measure
+from tidelake.functions.rules import BAD_MEASURE_SQL as _BAD
+from tidelake.functions.rules import STAGED_CLIENTES_SQL as _C
+from tidelake.functions.rules import STAGED_TRANSACCIONES_SQL as _T
 
 RAW_TRANSACTION_COLUMNS = ["tipo_transaccion", "nombre_entidad", "cantidad_comprada", "precio", "tipo_energia"]
 
@@ -140,3 +143,61 @@ def heavy_entities(transacciones: DataFrame, min_share: float = 0.01) -> DataFra
               .groupBy("nombre_entidad").agg(F.count(F.lit(1)).alias("_rows")))
     return (counts.where(F.col("_rows") >= total * F.lit(min_share))
             .select("nombre_entidad", (F.col("_rows") / total).cast("double").alias("share")))
+
+
+# Reference SQL for each check, over the raw tables.
+def _row_counts_sql(table: str) -> str:
+    return f"""SELECT '{table}' AS entity, load_date, CAST(sum(n) AS BIGINT) AS rows, count(*) AS distinct_rows
+FROM (SELECT *, count(*) AS n FROM {table} GROUP BY ALL) GROUP BY load_date"""
+
+
+LOAD_ROW_COUNTS_SQL = "\nUNION ALL\n".join(_row_counts_sql(t) for t in ("clientes", "proveedores", "transacciones"))
+DUPLICATE_ROWS_IN_LOAD_SQL = """
+SELECT tipo_transaccion, nombre_entidad, cantidad_comprada, precio, tipo_energia, load_date, count(*) AS copies
+FROM transacciones GROUP BY ALL HAVING count(*) >= 2"""
+RESENT_TRANSACTIONS_SQL = """
+SELECT tipo_transaccion, nombre_entidad, cantidad_comprada, precio, tipo_energia,
+       min(load_date) AS first_load, max(load_date) AS last_load,
+       CAST(count(DISTINCT load_date) AS INTEGER) AS loads, count(*) AS rows
+FROM transacciones GROUP BY tipo_transaccion, nombre_entidad, cantidad_comprada, precio, tipo_energia
+HAVING count(DISTINCT load_date) >= 2"""
+UNMATCHED_SALES_SQL = f"""WITH t AS ({_T})
+SELECT nombre_entidad, count(*) AS sales, min(load_date) AS first_load, max(load_date) AS last_load
+FROM t WHERE tipo_transaccion = 'venta'
+  AND (nombre_entidad IS NULL OR nombre_entidad NOT IN (SELECT nombre FROM clientes WHERE nombre IS NOT NULL))
+GROUP BY nombre_entidad"""
+UNMATCHED_PURCHASES_SQL = f"""WITH t AS ({_T})
+SELECT nombre_entidad, count(*) AS purchases, min(load_date) AS first_load, max(load_date) AS last_load
+FROM t WHERE tipo_transaccion = 'compra'
+  AND (nombre_entidad IS NULL
+       OR nombre_entidad NOT IN (SELECT nombre_proveedor FROM proveedores WHERE nombre_proveedor IS NOT NULL))
+GROUP BY nombre_entidad"""
+HOMONYM_CLIENTS_SQL = f"""WITH c AS ({_C})
+SELECT nombre, CAST(count(DISTINCT identificacion) AS INTEGER) AS documents,
+       CAST(count(DISTINCT ciudad) AS INTEGER) AS cities
+FROM c WHERE nombre IS NOT NULL GROUP BY nombre HAVING count(DISTINCT identificacion) >= 2"""
+CATEGORY_SPELLINGS_SQL = """
+SELECT 'proveedores' AS source_table, tipo_energia AS raw_value, lower(tipo_energia) AS staged_value, count(*) AS rows
+FROM proveedores GROUP BY tipo_energia
+UNION ALL
+SELECT 'transacciones', tipo_energia, lower(tipo_energia), count(*) FROM transacciones GROUP BY tipo_energia"""
+NONNUMERIC_IDS_SQL = f"""WITH c AS ({_C})
+SELECT * FROM c WHERE identificacion IS NULL OR NOT regexp_full_match(identificacion, '[0-9]+')"""
+MISSING_LOAD_DAYS_SQL = """WITH days AS (
+  SELECT DISTINCT 'clientes' AS entity, load_date FROM clientes
+  UNION ALL SELECT DISTINCT 'proveedores', load_date FROM proveedores
+  UNION ALL SELECT DISTINCT 'transacciones', load_date FROM transacciones),
+span AS (SELECT entity, CAST(min(load_date) AS DATE) AS lo, CAST(max(load_date) AS DATE) AS hi FROM days GROUP BY entity),
+cal AS (SELECT entity, strftime(unnest(generate_series(lo, hi, INTERVAL 1 DAY)), '%Y-%m-%d') AS missing_day FROM span)
+SELECT cal.entity, cal.missing_day FROM cal
+ANTI JOIN days ON cal.entity = days.entity AND cal.missing_day = days.load_date"""
+QUARANTINE_BAD_MEASURES_SQL = f"""
+SELECT tipo_transaccion, nombre_entidad, cantidad_comprada, precio, tipo_energia, load_date,
+       CASE WHEN {_BAD.format(c='cantidad_comprada')} AND {_BAD.format(c='precio')} THEN 'both'
+            WHEN {_BAD.format(c='cantidad_comprada')} THEN 'cantidad_comprada' ELSE 'precio' END AS bad_field
+FROM transacciones WHERE {_BAD.format(c='cantidad_comprada')} OR {_BAD.format(c='precio')}"""
+DISTINCT_TRANSACTIONS_SQL = f"WITH t AS ({_T}) SELECT DISTINCT * FROM t"
+HEAVY_ENTITIES_SQL = """
+SELECT nombre_entidad, count(*) / (SELECT count(*) FROM transacciones) AS share
+FROM transacciones WHERE nombre_entidad IS NOT NULL GROUP BY nombre_entidad
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM transacciones)"""

@@ -16,6 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from tidelake.functions.rules import STAGED_CLIENTES_SQL as _C
+from tidelake.functions.rules import STAGED_PROVEEDORES_SQL as _P
+from tidelake.functions.rules import STAGED_TRANSACCIONES_SQL as _T
 from tidelake.operators.lake_queries import amount
 
 def is_sale() -> F.Column:
@@ -169,3 +172,79 @@ def suppliers_by_energy(proveedores: DataFrame) -> DataFrame:
 def id_type_mix_by_load(clientes: DataFrame) -> DataFrame:
     """Client rows per load day and staged document type."""
     return clientes.groupBy("load_date", "tipo_identificacion").agg(F.count(F.lit(1)).alias("rows"))
+
+
+# Reference SQL for each report, over the raw tables.  The Q3-based ones
+# build the sale-client pairs explicitly.
+
+_AMOUNT = "CAST(CAST(cantidad_comprada * precio AS FLOAT) AS DOUBLE)"
+SALES_BY_CLIENT_SQL = f"""WITH t AS ({_T})
+SELECT nombre_entidad, count(*) AS sales, sum(CAST(cantidad_comprada AS DOUBLE)) AS cantidad_total,
+       sum({_AMOUNT}) AS total_pagado
+FROM t WHERE tipo_transaccion = 'venta' GROUP BY nombre_entidad"""
+PURCHASES_BY_SUPPLIER_SQL = f"""WITH t AS ({_T})
+SELECT nombre_entidad, count(*) AS purchases, sum(CAST(cantidad_comprada AS DOUBLE)) AS cantidad_total,
+       sum({_AMOUNT}) AS total_pagado
+FROM t WHERE tipo_transaccion = 'compra' GROUP BY nombre_entidad"""
+ENERGY_MIX_SQL = f"""WITH t AS ({_T})
+SELECT tipo_transaccion, tipo_energia, count(*) AS rows, sum(CAST(cantidad_comprada AS DOUBLE)) AS cantidad_total,
+       sum({_AMOUNT}) AS total_pagado
+FROM t GROUP BY tipo_transaccion, tipo_energia"""
+_BALANCE = f"""WITH t AS ({_T}), b AS (
+SELECT load_date, tipo_energia,
+       coalesce(sum(CASE WHEN tipo_transaccion = 'compra' THEN CAST(cantidad_comprada AS DOUBLE) END), 0) AS bought_kwh,
+       coalesce(sum(CASE WHEN tipo_transaccion = 'venta' THEN CAST(cantidad_comprada AS DOUBLE) END), 0) AS sold_kwh
+FROM t WHERE tipo_transaccion IN ('venta', 'compra') GROUP BY load_date, tipo_energia)"""
+ENERGY_BALANCE_BY_LOAD_SQL = _BALANCE + """
+SELECT load_date, tipo_energia, bought_kwh, sold_kwh, bought_kwh - sold_kwh AS net_kwh FROM b"""
+RUNNING_ENERGY_POSITION_SQL = _BALANCE + """
+SELECT tipo_energia, load_date, bought_kwh - sold_kwh AS net_kwh,
+       sum(bought_kwh - sold_kwh) OVER (PARTITION BY tipo_energia ORDER BY load_date
+                                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cumulative_kwh
+FROM b WHERE tipo_energia IS NOT NULL"""
+MARGIN_BY_ENERGY_SQL = f"""WITH t AS ({_T}), u AS (
+SELECT tipo_transaccion, tipo_energia, CAST(cantidad_comprada AS DOUBLE) AS q, CAST(precio AS DOUBLE) AS p,
+       cantidad_comprada IS NOT NULL AND precio IS NOT NULL AND cantidad_comprada > 0 AS ok
+FROM t WHERE tipo_energia IS NOT NULL AND tipo_transaccion IN ('venta', 'compra')),
+g AS (SELECT tipo_energia,
+       sum(CASE WHEN tipo_transaccion = 'compra' AND ok THEN q * p END)
+         / sum(CASE WHEN tipo_transaccion = 'compra' AND ok THEN q END) AS buy_price,
+       sum(CASE WHEN tipo_transaccion = 'venta' AND ok THEN q * p END)
+         / sum(CASE WHEN tipo_transaccion = 'venta' AND ok THEN q END) AS sell_price
+FROM u GROUP BY tipo_energia)
+SELECT tipo_energia, buy_price, sell_price, sell_price - buy_price AS margin FROM g"""
+DAILY_TRADE_SUMMARY_SQL = f"""WITH t AS ({_T})
+SELECT load_date,
+       count(*) FILTER (WHERE tipo_transaccion = 'venta') AS sales,
+       count(*) FILTER (WHERE tipo_transaccion = 'compra') AS purchases,
+       count(*) FILTER (WHERE tipo_transaccion IS NULL OR tipo_transaccion NOT IN ('venta', 'compra')) AS other_rows,
+       sum({_AMOUNT}) FILTER (WHERE tipo_transaccion = 'venta') AS sales_amount,
+       sum({_AMOUNT}) FILTER (WHERE tipo_transaccion = 'compra') AS purchases_amount
+FROM t GROUP BY load_date"""
+TOP_CLIENTS_SQL = f"""WITH t AS ({_T}), s AS (
+SELECT nombre_entidad, sum({_AMOUNT}) AS total_pagado FROM t
+WHERE tipo_transaccion = 'venta' AND nombre_entidad IS NOT NULL GROUP BY nombre_entidad)
+SELECT CAST(row_number() OVER (ORDER BY total_pagado DESC, nombre_entidad) AS INTEGER) AS rank,
+       nombre_entidad, total_pagado
+FROM s WHERE total_pagado IS NOT NULL
+QUALIFY row_number() OVER (ORDER BY total_pagado DESC, nombre_entidad) <= 100"""
+_PAIRS = f"""WITH t AS ({_T}), c AS ({_C}), pairs AS (
+SELECT t.nombre_entidad, t.tipo_energia, c.ciudad, {_AMOUNT.replace('cantidad_comprada', 't.cantidad_comprada').replace('precio', 't.precio')} AS amount
+FROM t JOIN c ON t.nombre_entidad = c.nombre WHERE t.tipo_transaccion = 'venta')"""
+SALES_BY_CITY_SQL = _PAIRS + """
+SELECT ciudad, count(*) AS pairs, sum(amount) AS total_pagado FROM pairs GROUP BY ciudad"""
+CLIENT_RANK_IN_CITY_SQL = _PAIRS + """, g AS (
+SELECT ciudad, nombre_entidad, sum(amount) AS total_pagado FROM pairs WHERE ciudad IS NOT NULL
+GROUP BY ciudad, nombre_entidad HAVING sum(amount) IS NOT NULL)
+SELECT ciudad, CAST(row_number() OVER (PARTITION BY ciudad ORDER BY total_pagado DESC, nombre_entidad) AS INTEGER) AS rank,
+       nombre_entidad, total_pagado
+FROM g QUALIFY row_number() OVER (PARTITION BY ciudad ORDER BY total_pagado DESC, nombre_entidad) <= 3"""
+SALES_ROLLUP_CITY_ENERGY_SQL = _PAIRS + """
+SELECT CASE grouping(ciudad, tipo_energia) WHEN 0 THEN 'detail' WHEN 1 THEN 'city' ELSE 'total' END AS level,
+       ciudad, tipo_energia, count(*) AS pairs, sum(amount) AS total_pagado
+FROM pairs GROUP BY ROLLUP (ciudad, tipo_energia)"""
+SUPPLIERS_BY_ENERGY_SQL = f"""WITH p AS ({_P})
+SELECT tipo_energia, count(DISTINCT nombre_proveedor) AS suppliers, count(*) AS rows
+FROM p WHERE load_date = (SELECT max(load_date) FROM proveedores) GROUP BY tipo_energia"""
+ID_TYPE_MIX_BY_LOAD_SQL = f"""WITH c AS ({_C})
+SELECT load_date, tipo_identificacion, count(*) AS rows FROM c GROUP BY load_date, tipo_identificacion"""

@@ -171,3 +171,33 @@ def land_exports(spark: SparkSession, inbox_dir: str, load_date: str, raw_root:
         write_raw_day(read_export_csv(spark, item["path"]), raw_root, item["entity"], day)
         item["load_date"] = day
     return plan
+
+
+# Reference SQL over the ``export_files`` listing.
+_ROUTE = """SELECT path, regexp_extract(path, '^(.*)/[^/]*$', 1) AS inbox,
+       string_split(path, '/')[-1] AS file_name,
+       split_part(string_split(path, '/')[-1], '.', 1) AS entity,
+       (suffix(string_split(path, '/')[-1], '.csv')
+        AND (lower(string_split(path, '/')[-1]) LIKE '%clientes%'
+             OR lower(string_split(path, '/')[-1]) LIKE '%proveedores%'
+             OR lower(string_split(path, '/')[-1]) LIKE '%transacciones%')) AS accepted
+FROM export_files WHERE len(string_split(path, '/')) = 4"""
+ROUTE_EXPORTS_SQL = _ROUTE
+LANDING_CONFLICTS_SQL = f"""WITH r AS ({_ROUTE})
+SELECT inbox, entity, CAST(count(*) AS INTEGER) AS files, list_sort(list(file_name)) AS file_names
+FROM r WHERE accepted GROUP BY inbox, entity HAVING count(*) >= 2"""
+LATE_EXPORTS_SQL = """WITH f AS (
+SELECT path, split_part(path, '/', 3) AS load_day, modified_at,
+       CAST(date_diff('day', CAST(split_part(path, '/', 3) AS DATE),
+                      CAST(timezone('UTC', modified_at) AS DATE)) AS INTEGER) AS days_late
+FROM export_files)
+SELECT * FROM f WHERE days_late >= 1"""
+INBOX_DAY_SUMMARY_SQL = f"""WITH r AS ({_ROUTE}), g AS (
+SELECT inbox, CAST(count(*) AS INTEGER) AS files, CAST(count(*) FILTER (WHERE accepted) AS INTEGER) AS accepted,
+       bool_or(accepted AND entity = 'clientes') AS has_clientes,
+       bool_or(accepted AND entity = 'proveedores') AS has_proveedores,
+       bool_or(accepted AND entity = 'transacciones') AS has_transacciones
+FROM r GROUP BY inbox)
+SELECT inbox, split_part(inbox, '/', 3) AS load_day, files, accepted, has_clientes, has_proveedores, has_transacciones,
+       CAST((NOT has_clientes)::INT + (NOT has_proveedores)::INT + (NOT has_transacciones)::INT AS INTEGER) AS missing
+FROM g"""
