@@ -111,3 +111,9 @@ RESULTS_AS_TEXT_SQL = f"""WITH c AS ({_C})
 SELECT coalesce(tipo_identificacion, '') AS tipo_identificacion, coalesce(identificacion, '') AS identificacion,
        coalesce(nombre, '') AS nombre, coalesce(ciudad, '') AS ciudad, coalesce(load_date, '') AS load_date
 FROM c WHERE tipo_identificacion = 'CC'"""
+
+
+def with_exact_total(transacciones: DataFrame) -> DataFrame:
+    """Decimal-staged transactions plus ``total_pagado``, their exact product as decimal(38,8)."""
+    total = (F.col("cantidad_comprada") * F.col("precio")).cast("decimal(38,8)")
+    return transacciones.select(*TRANSACTION_COLUMNS, total.alias("total_pagado"))

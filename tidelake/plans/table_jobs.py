@@ -233,3 +233,11 @@ def late_exports(spark: SparkSession, root: str) -> DataFrame:
 
 def inbox_day_summary(spark: SparkSession, root: str) -> DataFrame:
     return ib.inbox_day_summary(route_exports(spark, root))
+
+
+def upsert_client_master(spark: SparkSession, root: str) -> DataFrame:
+    """Merge every client load in day order into a master table in a new work folder."""
+    from tidelake.plans.master import upsert_client_master as upsert
+    from tidelake.session import work_folder
+
+    return upsert(spark, _cl(spark, root), work_folder(spark, "client-master"))

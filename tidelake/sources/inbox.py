@@ -8,10 +8,12 @@ first dot, case kept.  Only files directly in an inbox folder count.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import uuid
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidelake.functions.rules import validate_load_date
 
@@ -99,8 +101,8 @@ def inbox_day_summary(routed: DataFrame, entities: Iterable[str] = ENTITY_KEYWOR
                       *flags.keys(), missing.cast("int").alias("missing"))
 
 
-def list_inbox(spark: SparkSession, inbox_dir: str) -> DataFrame:
-    """The files directly in one inbox folder: ``path, file_name, size_bytes, modified_at``.
+def list_inbox(spark: SparkSession, inbox_dir: str | Sequence[str]) -> DataFrame:
+    """The files directly in one or more inbox folders: ``path, file_name, size_bytes, modified_at``.
 
     Uses Spark's file listing (file contents are not read).  Like every Spark
     file source it skips empty files and names starting with ``_`` or ``.``;
@@ -115,23 +117,46 @@ class LandingConflict(ValueError):
     """Two or more accepted files in one inbox map to the same entity."""
 
 
-def plan_landing(spark: SparkSession, inbox_dir: str, keywords: Iterable[str] = ENTITY_KEYWORDS) -> list[dict]:
-    """Accepted files of one inbox, one per entity; raises :class:`LandingConflict`.
+# How Spark reports a CSV file whose header differs from the schema it was read with.
+HEADER_MISMATCH_MESSAGES = ("does not conform to the schema", "CSV header is not equal to number of fields")
 
-    The manifest of one inbox folder is small (a handful of files), so it is
-    brought to the driver to plan one read per file.
+
+def is_header_mismatch(exc: BaseException) -> bool:
+    text = str(exc)
+    return any(m in text for m in HEADER_MISMATCH_MESSAGES)
+
+
+def _norm_dir(path: str) -> str:
+    path = path.rstrip("/")
+    if path.startswith("file:"):
+        path = "/" + path[len("file:"):].lstrip("/")
+    return path
+
+
+def plan_landing(spark: SparkSession, inboxes: Mapping[str, str],
+                 keywords: Iterable[str] = ENTITY_KEYWORDS) -> list[dict]:
+    """Accepted files of the given inboxes (``{load_date: inbox_dir}``), one per entity each.
+
+    One listing job covers every inbox.  Raises :class:`LandingConflict` when
+    an inbox holds two accepted files for one entity.  The manifest (a few
+    files per inbox) is brought to the driver to plan the reads.
     """
-    files = list_inbox(spark, inbox_dir)
+    days = {_norm_dir(d): validate_load_date(day) for day, d in inboxes.items()}
+    files = list_inbox(spark, list(inboxes.values()))
     routed = files.select("path", "file_name", export_entity(F.col("file_name")).alias("entity"),
                           is_accepted_export(F.col("file_name"), keywords).alias("accepted"))
-    rows = [r.asDict() for r in routed.where(F.col("accepted")).collect()]
-    by_entity: dict[str, list[str]] = {}
+    rows = []
+    for r in routed.where(F.col("accepted")).collect():
+        item = r.asDict()
+        item["load_date"] = days[_norm_dir(item["path"].rsplit("/", 1)[0])]
+        rows.append(item)
+    seen: dict[tuple, list[str]] = {}
     for r in rows:
-        by_entity.setdefault(r["entity"], []).append(r["file_name"])
-    clashes = {e: sorted(n) for e, n in by_entity.items() if len(n) > 1}
+        seen.setdefault((r["load_date"], r["entity"]), []).append(r["file_name"])
+    clashes = {k: sorted(v) for k, v in seen.items() if len(v) > 1}
     if clashes:
-        raise LandingConflict(f"inbox {inbox_dir} has several accepted files per entity: {clashes}")
-    return sorted(rows, key=lambda r: r["entity"])
+        raise LandingConflict(f"several accepted files map to one entity: {clashes}")
+    return sorted(rows, key=lambda r: (r["entity"], r["load_date"]))
 
 
 def read_export_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -139,6 +164,16 @@ def read_export_csv(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.options(**CSV_OPTIONS).csv(path)
 
 
+def text_schema(columns: Sequence[str]) -> T.StructType:
+    return T.StructType([T.StructField(c, T.StringType()) for c in columns])
+
+
+def read_checked_csv(spark: SparkSession, paths: str | Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """CSV files whose headers must all equal ``columns``; a file that differs fails the read."""
+    return (spark.read.schema(text_schema(columns)).options(**CSV_OPTIONS).option("enforceSchema", "false")
+            .csv(paths))
+
+
 def write_raw_day(df: DataFrame, raw_root: str, entity: str, load_date: str) -> None:
     """Write one entity's load into ``raw/<entity>/load_date=<day>/``, values unchanged.
 
@@ -151,9 +186,66 @@ def write_raw_day(df: DataFrame, raw_root: str, entity: str, load_date: str) ->
         (df.coalesce(1).write.mode("overwrite").options(**CSV_OPTIONS)
          .csv(f"{raw_root}/{entity}/load_date={day}"))
         return
-    (df.withColumn("load_date", F.lit(day)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("load_date")
+    write_raw_days(df.withColumn("load_date", F.lit(day)), raw_root, entity, [day])
+
+
+def write_raw_days(df: DataFrame, raw_root: str, entity: str, days: Sequence[str]) -> dict[str, int]:
+    """Write rows carrying ``load_date`` into their raw days; days without rows get a header-only file."""
+    obs = Observation(f"landed_{entity}_{uuid.uuid4().hex[:8]}")
+    observed = df.observe(obs, F.count(F.lit(1)).alias("_all"),
+                          *[F.count_if(F.col("load_date") == F.lit(d)).alias(d) for d in days])
+    (observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("load_date")
      .options(**CSV_OPTIONS).csv(f"{raw_root}/{entity}"))
+    counts = {d: int(obs.get.get(d) or 0) for d in days}
+    for d, n in counts.items():
+        if n == 0:
+            (df.where(F.lit(False)).drop("load_date").coalesce(1).write.mode("overwrite")
+             .options(**CSV_OPTIONS).csv(f"{raw_root}/{entity}/load_date={d}"))
+    return counts
+
+
+def normalize_path(c: Column) -> Column:
+    """File URIs written as plain absolute paths ('file:///x' and 'file:/x' become '/x')."""
+    return F.regexp_replace(c, r"^file:/+", "/")
+
+
+def _land_entity(spark: SparkSession, items: list[dict], raw_root: str, entity: str) -> None:
+    columns = read_export_csv(spark, items[0]["path"]).columns
+    day_of = F.create_map(*[x for it in items for x in (F.lit(_norm_dir(it["path"])), F.lit(it["load_date"]))])
+    rows = read_checked_csv(spark, [it["path"] for it in items], columns)
+    rows = rows.withColumn("load_date", day_of[normalize_path(F.col("_metadata.file_path"))])
+    try:
+        write_raw_days(rows, raw_root, entity, [it["load_date"] for it in items])
+    except Exception as exc:
+        if not is_header_mismatch(exc):
+            raise
+        # Exports with different headers: land each group of equal headers with one job.
+        groups: dict[tuple, list[dict]] = {}
+        for it in items:
+            groups.setdefault(tuple(read_export_csv(spark, it["path"]).columns), []).append(it)
+        for header, members in groups.items():
+            day_of = F.create_map(*[x for it in members
+                                    for x in (F.lit(_norm_dir(it["path"])), F.lit(it["load_date"]))])
+            part = read_checked_csv(spark, [it["path"] for it in members], list(header))
+            part = part.withColumn("load_date", day_of[normalize_path(F.col("_metadata.file_path"))])
+            write_raw_days(part, raw_root, entity, [it["load_date"] for it in members])
+
+
+def land_exports_many(spark: SparkSession, inboxes: Mapping[str, str], raw_root: str,
+                      keywords: Iterable[str] = ENTITY_KEYWORDS) -> list[dict]:
+    """Land the accepted exports of several inboxes (``{load_date: inbox_dir}``).
+
+    All files of one entity are read and written by one Spark job: their
+    headers are checked against the first file's, and if any differs, each
+    file is landed on its own so values keep their column names.
+    """
+    plan = plan_landing(spark, inboxes, keywords)
+    by_entity: dict[str, list[dict]] = {}
+    for item in plan:
+        by_entity.setdefault(item["entity"], []).append(item)
+    for entity, items in by_entity.items():
+        _land_entity(spark, items, raw_root, entity)
+    return plan
 
 
 def land_exports(spark: SparkSession, inbox_dir: str, load_date: str, raw_root: str,
@@ -165,12 +257,7 @@ def land_exports(spark: SparkSession, inbox_dir: str, load_date: str, raw_root:
     mapping to one entity raise before anything is written.  Landing a day
     again replaces that day only.  Returns the manifest of landed files.
     """
-    day = validate_load_date(load_date)
-    plan = plan_landing(spark, inbox_dir, keywords)
-    for item in plan:
-        write_raw_day(read_export_csv(spark, item["path"]), raw_root, item["entity"], day)
-        item["load_date"] = day
-    return plan
+    return land_exports_many(spark, {validate_load_date(load_date): inbox_dir}, raw_root, keywords)
 
 
 # Reference SQL over the ``export_files`` listing.

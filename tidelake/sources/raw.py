@@ -23,11 +23,13 @@ def scan_raw_csv(spark: SparkSession, raw_root: str, entity: str, load_date: str
     names whatever the file's column order; the known export columns are put
     back in table order (``columns``, by default the entity's), followed by
     any extra columns in file order.  Doubled quotes are decoded and white
-    space is kept; empty fields read as null.  A missing load raises.
+    space is kept; empty fields and empty quoted text both read as null.  A
+    missing load raises.
     """
     day = validate_load_date(load_date)
     df = spark.read.options(**CSV_OPTIONS).csv(raw_day_path(raw_root, entity, day))
     wanted = list(columns) if columns is not None else ENTITY_COLUMNS.get(entity, [])
     present = [c for c in wanted if c in df.columns]
     extra = [c for c in df.columns if c not in present and c != "load_date"]
-    return df.select(*[F.col(f"`{c}`") for c in present + extra], F.lit(day).alias("load_date"))
+    return df.select(*[F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) for c in present + extra],
+                     F.lit(day).alias("load_date"))

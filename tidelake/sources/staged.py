@@ -9,6 +9,7 @@ is overwritten directly with an empty file.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -42,7 +43,7 @@ def replace_load_partitions(df: DataFrame, path: str, days: Sequence[str],
     """
     days = [validate_load_date(d) for d in days]
     _check_codec(compression)
-    obs = Observation("staged_rows")
+    obs = Observation(f"staged_rows_{uuid.uuid4().hex[:8]}")
     counts = [F.count_if(F.col("load_date") == F.lit(d)).alias(d) for d in days]
     observed = df.observe(obs, F.count(F.lit(1)).alias("_all"), *counts)
     if single_file:
