@@ -196,7 +196,8 @@ def write_raw_days(df: DataFrame, raw_root: str, entity: str, days: Sequence[str
                           *[F.count_if(F.col("load_date") == F.lit(d)).alias(d) for d in days])
     (observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("load_date")
      .options(**CSV_OPTIONS).csv(f"{raw_root}/{entity}"))
-    counts = {d: int(obs.get.get(d) or 0) for d in days}
+    metrics = obs.get
+    counts = {d: int(metrics.get(d) or 0) for d in days}
     for d, n in counts.items():
         if n == 0:
             (df.where(F.lit(False)).drop("load_date").coalesce(1).write.mode("overwrite")
