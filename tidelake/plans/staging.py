@@ -26,7 +26,8 @@ ENTITIES = ("clientes", "proveedores", "transacciones")
 
 def raw_load_days(spark: SparkSession, raw_root: str, entity: str) -> list[str]:
     """The load days with a raw folder for ``entity``, in order (file listing only)."""
-    listing = spark.read.format("binaryFile").load(f"{raw_root}/{entity}").select("load_date").distinct()
+    listing = (spark.read.format("binaryFile").load(f"{raw_root}/{entity}")
+               .select(F.col("load_date").cast("string").alias("load_date")).distinct())
     return sorted(r["load_date"] for r in listing.collect())
 
 

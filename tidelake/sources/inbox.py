@@ -189,20 +189,22 @@ def write_raw_day(df: DataFrame, raw_root: str, entity: str, load_date: str) ->
     write_raw_days(df.withColumn("load_date", F.lit(day)), raw_root, entity, [day])
 
 
-def write_raw_days(df: DataFrame, raw_root: str, entity: str, days: Sequence[str]) -> dict[str, int]:
-    """Write rows carrying ``load_date`` into their raw days; days without rows get a header-only file."""
+def write_raw_days(df: DataFrame, raw_root: str, entity: str, days: Sequence[str]) -> dict[str, bool]:
+    """Write rows carrying ``load_date`` into their raw days; days without rows get a header-only file.
+
+    Returns, per day, whether it had rows.  Only the set of days seen is
+    observed during the write, never a per-day counter per row.
+    """
     obs = Observation(f"landed_{entity}_{uuid.uuid4().hex[:8]}")
-    observed = df.observe(obs, F.count(F.lit(1)).alias("_all"),
-                          *[F.count_if(F.col("load_date") == F.lit(d)).alias(d) for d in days])
+    observed = df.observe(obs, F.count(F.lit(1)).alias("rows"), F.collect_set("load_date").alias("days"))
     (observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("load_date")
      .options(**CSV_OPTIONS).csv(f"{raw_root}/{entity}"))
-    metrics = obs.get
-    counts = {d: int(metrics.get(d) or 0) for d in days}
-    for d, n in counts.items():
-        if n == 0:
+    seen = set(obs.get["days"] or [])
+    for d in days:
+        if d not in seen:
             (df.where(F.lit(False)).drop("load_date").coalesce(1).write.mode("overwrite")
              .options(**CSV_OPTIONS).csv(f"{raw_root}/{entity}/load_date={d}"))
-    return counts
+    return {d: d in seen for d in days}
 
 
 def normalize_path(c: Column) -> Column:

@@ -40,29 +40,37 @@ def replace_load_partitions(df: DataFrame, path: str, days: Sequence[str],
     Returns the number of rows written per day.  Days in ``days`` without
     rows are emptied.  ``single_file`` writes one file per day; the input is
     still read in parallel and only the final write is a single task per day.
+    The write observes only the set of days it saw (one entry per day, not
+    per row); the per-day counts are then read back from the new files'
+    footers, which also proves the days are readable.
     """
     days = [validate_load_date(d) for d in days]
     _check_codec(compression)
-    obs = Observation(f"staged_rows_{uuid.uuid4().hex[:8]}")
-    counts = [F.count_if(F.col("load_date") == F.lit(d)).alias(d) for d in days]
-    observed = df.observe(obs, F.count(F.lit(1)).alias("_all"), *counts)
+    obs = Observation(f"staged_days_{uuid.uuid4().hex[:8]}")
+    observed = df.observe(obs, F.count(F.lit(1)).alias("rows"), F.collect_set("load_date").alias("days"))
     if single_file:
         observed = observed.repartition(1) if len(days) == 1 else observed.repartition("load_date")
     (observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .option("compression", compression).partitionBy("load_date").format(fmt).save(path))
-    written = obs.get
-    rows = {d: int(written.get(d) or 0) for d in days}
-    empty = [d for d, n in rows.items() if n == 0]
-    for d in empty:
-        (df.where(F.lit(False)).drop("load_date").coalesce(1).write.mode("overwrite")
-         .option("compression", compression).format(fmt).save(f"{path}/load_date={d}"))
-    return rows
+    seen = set(obs.get["days"] or [])
+    for d in days:
+        if d not in seen:
+            (df.where(F.lit(False)).drop("load_date").coalesce(1).write.mode("overwrite")
+             .option("compression", compression).format(fmt).save(f"{path}/load_date={d}"))
+    counts = {d: 0 for d in days}
+    if seen:
+        written = (df.sparkSession.read.format(fmt).load(path)
+                   .where(F.col("load_date").cast("string").isin(sorted(seen)))
+                   .groupBy(F.col("load_date").cast("string").alias("d")).count().collect())
+        counts.update({r["d"]: int(r["count"]) for r in written})
+    return counts
 
 
 def read_staged(spark: SparkSession, staged_root: str, entity: str, load_date: str | None = None,
                 merge_schema: bool = True) -> DataFrame:
     """All loads of a staged entity (``load_date`` last, as text), or one day."""
     df = spark.read.option("mergeSchema", merge_schema).parquet(staged_path(staged_root, entity))
+    df = df.withColumn("load_date", F.col("load_date").cast("string"))
     if load_date is not None:
         df = df.where(F.col("load_date") == F.lit(validate_load_date(load_date)))
     return df
