@@ -31,6 +31,7 @@ CASES = {
     "sales_by_city": tr.SALES_BY_CITY_SQL,
     "client_rank_in_city": tr.CLIENT_RANK_IN_CITY_SQL,
     "sales_rollup_city_energy": tr.SALES_ROLLUP_CITY_ENERGY_SQL,
+    "monthly_energy_trade": tr.MONTHLY_ENERGY_TRADE_SQL,
     "suppliers_by_energy": tr.SUPPLIERS_BY_ENERGY_SQL,
     "id_type_mix_by_load": tr.ID_TYPE_MIX_BY_LOAD_SQL,
     "load_row_counts": qa.LOAD_ROW_COUNTS_SQL,
@@ -45,6 +46,7 @@ CASES = {
     "quarantine_bad_measures": qa.QUARANTINE_BAD_MEASURES_SQL,
     "distinct_transactions": qa.DISTINCT_TRANSACTIONS_SQL,
     "heavy_entities": qa.HEAVY_ENTITIES_SQL,
+    "sales_without_price": qa.SALES_WITHOUT_PRICE_SQL,
     "latest_clients": cl.LATEST_CLIENTS_SQL,
     "client_history": cl.CLIENT_HISTORY_SQL,
     "client_load_diff": cl.CLIENT_LOAD_DIFF_SQL,

@@ -7,7 +7,11 @@ from tidelake.functions.rules import (
     ENTITY_COLUMNS,
     NUMBER_PATTERN,
     bad_measure,
+    cast_measures,
     document_identity,
+    lower_categories,
+    strip_id_hyphens,
+    upper_document_type,
     is_number,
     lower_text,
     parse_decimal,
@@ -27,7 +31,11 @@ __all__ = [
     "ENTITY_COLUMNS",
     "NUMBER_PATTERN",
     "bad_measure",
+    "cast_measures",
     "document_identity",
+    "lower_categories",
+    "strip_id_hyphens",
+    "upper_document_type",
     "is_number",
     "lower_text",
     "parse_decimal",

@@ -114,6 +114,30 @@ def standardize(df: DataFrame, rules: Mapping[str, Rule] = DEFAULT_RULES) -> Dat
     return df.withColumns(changes) if changes else df
 
 
+def _subset(*names: str) -> dict[str, Rule]:
+    return {n: DEFAULT_RULES[n] for n in names}
+
+
+def upper_document_type(df: DataFrame) -> DataFrame:
+    """Upper-case the document type (``tipo_documento`` and ``tipo_identificacion``)."""
+    return standardize(df, _subset("tipo_documento", "tipo_identificacion"))
+
+
+def strip_id_hyphens(df: DataFrame) -> DataFrame:
+    """Remove every '-' from ``identificacion``."""
+    return standardize(df, _subset("identificacion"))
+
+
+def lower_categories(df: DataFrame) -> DataFrame:
+    """Lower-case ``tipo_energia`` and ``tipo_transaccion``."""
+    return standardize(df, _subset("tipo_energia", "tipo_transaccion"))
+
+
+def cast_measures(df: DataFrame, rules: Mapping[str, Rule] = DEFAULT_RULES) -> DataFrame:
+    """Parse ``cantidad_comprada`` and ``precio`` (32-bit floats by default, decimals with DECIMAL_RULES)."""
+    return standardize(df, {n: rules[n] for n in ("cantidad_comprada", "precio")})
+
+
 def document_identity(c: Column) -> Column:
     """A client's document number with every '-' removed."""
     return F.replace(c, F.lit("-"), F.lit(""))

@@ -145,6 +145,18 @@ def heavy_entities(transacciones: DataFrame, min_share: float = 0.01) -> DataFra
             .select("nombre_entidad", (F.col("_rows") / total).cast("double").alias("share")))
 
 
+
+def sales_without_price(staged: DataFrame) -> DataFrame:
+    """Per load day and client name, sales with a quantity but no usable price.
+
+    These are the billing gaps: the total paid of such a sale is null, so
+    revenue reports silently miss it.
+    """
+    gap = ((F.col("tipo_transaccion") == "venta") & F.col("cantidad_comprada").isNotNull()
+           & F.col("precio").isNull())
+    return (staged.where(gap).groupBy("load_date", "nombre_entidad")
+            .agg(F.count(F.lit(1)).alias("sales"), F.sum(F.col("cantidad_comprada").cast("double")).alias("kwh")))
+
 # Reference SQL for each check, over the raw tables.
 def _row_counts_sql(table: str) -> str:
     return f"""SELECT '{table}' AS entity, load_date, CAST(sum(n) AS BIGINT) AS rows, count(*) AS distinct_rows
@@ -201,3 +213,7 @@ HEAVY_ENTITIES_SQL = """
 SELECT nombre_entidad, count(*) / (SELECT count(*) FROM transacciones) AS share
 FROM transacciones WHERE nombre_entidad IS NOT NULL GROUP BY nombre_entidad
 HAVING count(*) >= 0.01 * (SELECT count(*) FROM transacciones)"""
+SALES_WITHOUT_PRICE_SQL = f"""WITH t AS ({_T})
+SELECT load_date, nombre_entidad, count(*) AS sales, sum(CAST(cantidad_comprada AS DOUBLE)) AS kwh
+FROM t WHERE tipo_transaccion = 'venta' AND cantidad_comprada IS NOT NULL AND precio IS NULL
+GROUP BY load_date, nombre_entidad"""

@@ -174,6 +174,23 @@ def id_type_mix_by_load(clientes: DataFrame) -> DataFrame:
     return clientes.groupBy("load_date", "tipo_identificacion").agg(F.count(F.lit(1)).alias("rows"))
 
 
+
+def monthly_energy_trade(transacciones: DataFrame) -> DataFrame:
+    """Per load month and staged energy type: energy and money bought and sold.
+
+    Months come from the load day (``YYYY-MM``); a trend view of the
+    quarter's rising volumes.  Sums skip nulls and are 0 when nothing counts.
+    """
+    q = F.col("cantidad_comprada").cast("double")
+    a = amount().cast("double")
+    zero = F.lit(0.0)
+    return (transacciones.where(is_sale() | is_purchase())
+            .groupBy(F.substring("load_date", 1, 7).alias("month"), "tipo_energia")
+            .agg(F.coalesce(F.sum(F.when(is_purchase(), q)), zero).alias("bought_kwh"),
+                 F.coalesce(F.sum(F.when(is_sale(), q)), zero).alias("sold_kwh"),
+                 F.coalesce(F.sum(F.when(is_purchase(), a)), zero).alias("paid"),
+                 F.coalesce(F.sum(F.when(is_sale(), a)), zero).alias("billed")))
+
 # Reference SQL for each report, over the raw tables.  The Q3-based ones
 # build the sale-client pairs explicitly.
 
@@ -248,3 +265,10 @@ SELECT tipo_energia, count(DISTINCT nombre_proveedor) AS suppliers, count(*) AS
 FROM p WHERE load_date = (SELECT max(load_date) FROM proveedores) GROUP BY tipo_energia"""
 ID_TYPE_MIX_BY_LOAD_SQL = f"""WITH c AS ({_C})
 SELECT load_date, tipo_identificacion, count(*) AS rows FROM c GROUP BY load_date, tipo_identificacion"""
+MONTHLY_ENERGY_TRADE_SQL = f"""WITH t AS ({_T})
+SELECT substr(load_date, 1, 7) AS month, tipo_energia,
+       coalesce(sum(CASE WHEN tipo_transaccion = 'compra' THEN CAST(cantidad_comprada AS DOUBLE) END), 0) AS bought_kwh,
+       coalesce(sum(CASE WHEN tipo_transaccion = 'venta' THEN CAST(cantidad_comprada AS DOUBLE) END), 0) AS sold_kwh,
+       coalesce(sum(CASE WHEN tipo_transaccion = 'compra' THEN {_AMOUNT} END), 0) AS paid,
+       coalesce(sum(CASE WHEN tipo_transaccion = 'venta' THEN {_AMOUNT} END), 0) AS billed
+FROM t WHERE tipo_transaccion IN ('venta', 'compra') GROUP BY substr(load_date, 1, 7), tipo_energia"""

@@ -123,6 +123,10 @@ def sales_rollup_city_energy(spark: SparkSession, root: str) -> DataFrame:
     return tr.sales_rollup_city_energy(_tx(spark, root), _cl(spark, root))
 
 
+def monthly_energy_trade(spark: SparkSession, root: str) -> DataFrame:
+    return tr.monthly_energy_trade(_tx(spark, root))
+
+
 def suppliers_by_energy(spark: SparkSession, root: str) -> DataFrame:
     return tr.suppliers_by_energy(_pv(spark, root))
 
@@ -176,6 +180,10 @@ def distinct_transactions(spark: SparkSession, root: str) -> DataFrame:
     return qa.distinct_transactions(_tx(spark, root))
 
 
+def sales_without_price(spark: SparkSession, root: str) -> DataFrame:
+    return qa.sales_without_price(_tx(spark, root))
+
+
 def heavy_entities(spark: SparkSession, root: str) -> DataFrame:
     return qa.heavy_entities(read_table(spark, root, "transacciones"))
 

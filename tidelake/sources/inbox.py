@@ -113,6 +113,13 @@ def list_inbox(spark: SparkSession, inbox_dir: str | Sequence[str]) -> DataFrame
     return listed.withColumn("file_name", F.substring_index("path", "/", -1))
 
 
+def route_inbox(spark: SparkSession, inbox_dir: str | Sequence[str], keywords: Iterable[str] = ENTITY_KEYWORDS) -> DataFrame:
+    """Route the files directly in one inbox folder: ``path, file_name, entity, accepted``."""
+    files = list_inbox(spark, inbox_dir)
+    return files.select("path", "file_name", export_entity(F.col("file_name")).alias("entity"),
+                        is_accepted_export(F.col("file_name"), keywords).alias("accepted"))
+
+
 class LandingConflict(ValueError):
     """Two or more accepted files in one inbox map to the same entity."""
 
@@ -142,9 +149,7 @@ def plan_landing(spark: SparkSession, inboxes: Mapping[str, str],
     files per inbox) is brought to the driver to plan the reads.
     """
     days = {_norm_dir(d): validate_load_date(day) for day, d in inboxes.items()}
-    files = list_inbox(spark, list(inboxes.values()))
-    routed = files.select("path", "file_name", export_entity(F.col("file_name")).alias("entity"),
-                          is_accepted_export(F.col("file_name"), keywords).alias("accepted"))
+    routed = route_inbox(spark, list(inboxes.values()), keywords)
     rows = []
     for r in routed.where(F.col("accepted")).collect():
         item = r.asDict()

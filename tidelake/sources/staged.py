@@ -66,6 +66,14 @@ def replace_load_partitions(df: DataFrame, path: str, days: Sequence[str],
     return counts
 
 
+def write_staged_parquet(df: DataFrame, staged_root: str, entity: str, load_date: str,
+                         compression: str = DEFAULT_COMPRESSION, single_file: bool = False) -> int:
+    """Publish one staged load (without ``load_date``) as that day's partition; returns its rows."""
+    day = validate_load_date(load_date)
+    rows = df.drop("load_date").withColumn("load_date", F.lit(day))
+    return replace_load_partitions(rows, staged_path(staged_root, entity), [day], compression, single_file)[day]
+
+
 def read_staged(spark: SparkSession, staged_root: str, entity: str, load_date: str | None = None,
                 merge_schema: bool = True) -> DataFrame:
     """All loads of a staged entity (``load_date`` last, as text), or one day."""
