@@ -214,3 +214,17 @@ def test_master_merge_is_idempotent_and_matches_latest_clients(spark, tmp_path):
     latest = {r["identificacion"]: r["nombre"] for r in latest_clients(clientes).collect()}
     assert {r[0]: r[2] for r in m1} == latest
     assert [r for r in m1 if r[0] == "12"][0][4:] == ("2024-01-01", "2024-01-02")
+
+
+def test_quarantine_sets_bad_rows_aside_while_staging_keeps_them(spark, tmp_path):
+    raw_root, st_root, q_root = str(tmp_path / "raw"), str(tmp_path / "st"), str(tmp_path / "q")
+    _raw_day(tmp_path, "transacciones", "2024-01-01", TX_HEADER, DAY1_TX)
+    _raw_day(tmp_path, "transacciones", "2024-01-02", TX_HEADER, DAY2_TX)
+    staging.stage_loads(spark, raw_root, st_root, "transacciones", ["2024-01-01", "2024-01-02"],
+                        quarantine_root=q_root)
+    assert staged.read_staged(spark, st_root, "transacciones").count() == 5
+    bad = [(r["nombre_entidad"], r["bad_field"], r["load_date"])
+           for r in staging.read_quarantine(spark, q_root).collect()]
+    assert sorted(bad) == [("Gen", "cantidad_comprada", "2024-01-01"), ('Taller "Sol", S.A.', "precio", "2024-01-01")]
+    days = sorted(d for d in os.listdir(f"{q_root}/transacciones") if d.startswith("load_date="))
+    assert days == ["load_date=2024-01-01"]

@@ -76,9 +76,26 @@ def staged_loads(spark: SparkSession, raw_root: str, entity: str, load_dates: Se
     return df.select(*[F.col(f"`{c}`") for c in df.columns if c != "load_date"], "load_date")
 
 
+def write_quarantine(raw: DataFrame, quarantine_root: str, entity: str = "transacciones") -> None:
+    """Write the rows with a present but non-numeric measure to ``<quarantine_root>/<entity>/load_date=<day>/``.
+
+    Each load day in ``raw`` is replaced, so rerunning a day does not repeat
+    its quarantined rows.  A day without bad rows keeps no folder.
+    """
+    (quarantine_bad_measures(raw).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("load_date").parquet(f"{quarantine_root}/{entity}"))
+
+
+def read_quarantine(spark: SparkSession, quarantine_root: str, entity: str = "transacciones") -> DataFrame:
+    cols = ["tipo_transaccion", "nombre_entidad", "cantidad_comprada", "precio", "tipo_energia"]
+    df = spark.read.parquet(f"{quarantine_root}/{entity}")
+    return df.select(*cols, F.col("load_date").cast("string").alias("load_date"), "bad_field")
+
+
 def stage_loads(spark: SparkSession, raw_root: str, staged_root: str, entity: str, load_dates: Sequence[str],
                 rules: Mapping[str, Rule] = DEFAULT_RULES, compression: str = DEFAULT_COMPRESSION,
-                single_file: bool = False, quarantine_root: str | None = None) -> dict[str, int]:
+                single_file: bool = False, quarantine_root: str | None = None,
+                count_rows: bool = True) -> dict[str, int | None]:
     """Stage the given raw loads of one entity and publish their days.
 
     Returns the staged row count per day.  A missing raw load raises before
@@ -92,12 +109,10 @@ def stage_loads(spark: SparkSession, raw_root: str, staged_root: str, entity: st
     for checked in (True, False):
         try:
             if quarantine_root is not None and entity == "transacciones":
-                raw = raw_loads(spark, raw_root, entity, days, checked)
-                (quarantine_bad_measures(raw).write.mode("overwrite")
-                 .option("partitionOverwriteMode", "dynamic")
-                 .partitionBy("load_date").parquet(f"{quarantine_root}/{entity}"))
+                write_quarantine(raw_loads(spark, raw_root, entity, days, checked), quarantine_root, entity)
             df = staged_loads(spark, raw_root, entity, days, rules, checked)
-            return replace_load_partitions(df, staged_path(staged_root, entity), days, compression, single_file)
+            return replace_load_partitions(df, staged_path(staged_root, entity), days, compression, single_file,
+                                           count_rows=count_rows)
         except Exception as exc:
             if not checked or not is_header_mismatch(exc):
                 raise
@@ -106,10 +121,11 @@ def stage_loads(spark: SparkSession, raw_root: str, staged_root: str, entity: st
 
 def stage_load(spark: SparkSession, raw_root: str, staged_root: str, entity: str, load_date: str,
                rules: Mapping[str, Rule] = DEFAULT_RULES, compression: str = DEFAULT_COMPRESSION,
-               single_file: bool = False) -> int:
-    """Stage one entity's load for one day; returns its row count."""
+               single_file: bool = False, count_rows: bool = True) -> int | None:
+    """Stage one entity's load for one day; returns its row count (None when not counted)."""
     day = validate_load_date(load_date)
-    return stage_loads(spark, raw_root, staged_root, entity, [day], rules, compression, single_file)[day]
+    return stage_loads(spark, raw_root, staged_root, entity, [day], rules, compression, single_file,
+                       count_rows=count_rows)[day]
 
 
 def stage_all(spark: SparkSession, raw_root: str, staged_root: str, entities: Iterable[str] = ENTITIES,

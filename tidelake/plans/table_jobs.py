@@ -173,7 +173,13 @@ def missing_load_days(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_bad_measures(spark: SparkSession, root: str) -> DataFrame:
-    return qa.quarantine_bad_measures(read_table(spark, root, "transacciones"))
+    """Bad-measure rows, written to a quarantine folder per load day and read back from it."""
+    from tidelake.plans.staging import read_quarantine, write_quarantine
+    from tidelake.session import work_folder
+
+    folder = work_folder(spark, "quarantine")
+    write_quarantine(read_table(spark, root, "transacciones"), folder)
+    return read_quarantine(spark, folder)
 
 
 def distinct_transactions(spark: SparkSession, root: str) -> DataFrame:

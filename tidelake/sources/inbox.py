@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidelake.functions.rules import validate_load_date
+from tidelake.session import in_parallel
 
 # The keywords that make a CSV file an export, one per entity.
 ENTITY_KEYWORDS = ("clientes", "proveedores", "transacciones")
@@ -251,8 +252,8 @@ def land_exports_many(spark: SparkSession, inboxes: Mapping[str, str], raw_root:
     by_entity: dict[str, list[dict]] = {}
     for item in plan:
         by_entity.setdefault(item["entity"], []).append(item)
-    for entity, items in by_entity.items():
-        _land_entity(spark, items, raw_root, entity)
+    in_parallel({e: (lambda e=e, items=items: _land_entity(spark, items, raw_root, e))
+                 for e, items in by_entity.items()})
     return plan
 
 

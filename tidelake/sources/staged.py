@@ -34,7 +34,7 @@ def _check_codec(compression: str) -> str:
 
 def replace_load_partitions(df: DataFrame, path: str, days: Sequence[str],
                             compression: str = DEFAULT_COMPRESSION, single_file: bool = False,
-                            fmt: str = "parquet") -> dict[str, int]:
+                            fmt: str = "parquet", count_rows: bool = True) -> dict[str, int | None]:
     """Publish ``df`` (which has ``load_date``) replacing exactly the given days.
 
     Returns the number of rows written per day.  Days in ``days`` without
@@ -42,7 +42,9 @@ def replace_load_partitions(df: DataFrame, path: str, days: Sequence[str],
     still read in parallel and only the final write is a single task per day.
     The write observes only the set of days it saw (one entry per day, not
     per row); the per-day counts are then read back from the new files'
-    footers, which also proves the days are readable.
+    footers, which also proves the days are readable.  With
+    ``count_rows=False`` that read-back is skipped and days with rows map to
+    None.
     """
     days = [validate_load_date(d) for d in days]
     _check_codec(compression)
@@ -57,8 +59,8 @@ def replace_load_partitions(df: DataFrame, path: str, days: Sequence[str],
         if d not in seen:
             (df.where(F.lit(False)).drop("load_date").coalesce(1).write.mode("overwrite")
              .option("compression", compression).format(fmt).save(f"{path}/load_date={d}"))
-    counts = {d: 0 for d in days}
-    if seen:
+    counts: dict[str, int | None] = {d: (0 if d not in seen else None) for d in days}
+    if seen and count_rows:
         written = (df.sparkSession.read.format(fmt).load(path)
                    .where(F.col("load_date").cast("string").isin(sorted(seen)))
                    .groupBy(F.col("load_date").cast("string").alias("d")).count().collect())
