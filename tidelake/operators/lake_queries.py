@@ -13,7 +13,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 from tidelake.functions.rules import STAGED_CLIENTES_SQL as _C
 from tidelake.functions.rules import STAGED_TRANSACCIONES_SQL as _T
@@ -70,11 +69,18 @@ def sales_with_clients(transacciones: DataFrame, clientes: DataFrame,
 
 
 def newest_client_rows(clientes: DataFrame) -> DataFrame:
-    """Distinct staged client rows from the newest load holding each name."""
-    named = clientes.where(F.col("nombre").isNotNull())
-    newest = F.max("load_date").over(Window.partitionBy("nombre"))
-    return (named.withColumn("_newest", newest).where(F.col("load_date") == F.col("_newest"))
-            .select("tipo_identificacion", "identificacion", "nombre", "ciudad").dropDuplicates())
+    """Distinct staged client rows from the newest load holding each name.
+
+    Built from two map-side-combined aggregations (distinct rows per day, the
+    newest day per name) and a join on (name, day), so a very common name is
+    never gathered into one task.
+    """
+    cols = ["tipo_identificacion", "identificacion", "nombre", "ciudad"]
+    per_day = clientes.where(F.col("nombre").isNotNull()).select(*cols, "load_date").dropDuplicates()
+    newest = clientes.where(F.col("nombre").isNotNull()).groupBy(F.col("nombre").alias("_n")).agg(
+        F.max("load_date").alias("_d"))
+    kept = per_day.join(newest, (per_day["nombre"] == newest["_n"]) & (per_day["load_date"] == newest["_d"]))
+    return kept.select(*cols)
 
 
 def sales_with_latest_clients(transacciones: DataFrame, clientes: DataFrame,
