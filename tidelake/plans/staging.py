@@ -19,6 +19,7 @@ from tidelake.functions.rules import DEFAULT_RULES, ENTITY_COLUMNS, Rule, bad_me
 from tidelake.operators.quality import quarantine_bad_measures
 from tidelake.sources.inbox import CSV_OPTIONS, is_header_mismatch, text_schema
 from tidelake.sources.raw import raw_day_path
+from tidelake.session import in_parallel
 from tidelake.sources.staged import DEFAULT_COMPRESSION, replace_load_partitions, staged_path
 
 ENTITIES = ("clientes", "proveedores", "transacciones")
@@ -131,12 +132,12 @@ def stage_load(spark: SparkSession, raw_root: str, staged_root: str, entity: str
 def stage_all(spark: SparkSession, raw_root: str, staged_root: str, entities: Iterable[str] = ENTITIES,
               rules: Mapping[str, Rule] = DEFAULT_RULES, compression: str = DEFAULT_COMPRESSION,
               days: Iterable[str] | None = None) -> dict[str, dict[str, int]]:
-    """Stage every raw load (or the given days) of each entity."""
-    out = {}
-    for entity in entities:
+    """Stage every raw load (or the given days) of each entity; entities run side by side."""
+    def one(entity: str) -> dict[str, int | None]:
         wanted = sorted(days) if days is not None else raw_load_days(spark, raw_root, entity)
-        out[entity] = stage_loads(spark, raw_root, staged_root, entity, wanted, rules, compression)
-    return out
+        return stage_loads(spark, raw_root, staged_root, entity, wanted, rules, compression)
+
+    return in_parallel({e: (lambda e=e: one(e)) for e in entities})
 
 
 def stage_entities(spark: SparkSession, raw_root: str, staged_root: str, load_date: str,
