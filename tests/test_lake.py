@@ -228,3 +228,14 @@ def test_quarantine_sets_bad_rows_aside_while_staging_keeps_them(spark, tmp_path
     assert sorted(bad) == [("Gen", "cantidad_comprada", "2024-01-01"), ('Taller "Sol", S.A.', "precio", "2024-01-01")]
     days = sorted(d for d in os.listdir(f"{q_root}/transacciones") if d.startswith("load_date="))
     assert days == ["load_date=2024-01-01"]
+
+
+def test_command_line_runs_a_day_and_sql(spark, tmp_path, capsys):
+    from tidelake.__main__ import main
+
+    lake = str(tmp_path / "lake")
+    main(["daily", "--inbox", _inbox(tmp_path, "2024-01-01"), "--lake", lake, "--database", "t_cli",
+          "--load-date", "2024-01-01"])
+    assert '"sales_with_clients"' in capsys.readouterr().out
+    main(["sql", "--database", "t_cli", "--query", "SELECT count(*) AS n FROM transacciones"])
+    assert "|3  |" in capsys.readouterr().out
