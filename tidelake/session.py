@@ -22,6 +22,24 @@ JOB_CONF = {
 }
 
 
+# Starting settings for a large cluster (hundreds of executors, tens of TB per
+# job).  Shuffles start wide and adaptive execution merges small partitions
+# towards the advisory size, so one setting serves both a day's load and a
+# multi-year backfill; skewed join partitions are split at run time on top of
+# the explicit salting of hot names.  Scan splits of 256 MB keep tasks well
+# inside executor memory for the text-heavy exports.
+CLUSTER_CONF = {
+    **JOB_CONF,
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.parquet.compression.codec": "snappy",
+}
+
+
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "tidelake") -> SparkSession:
     """A local session for development and tests, with the UI off."""
     builder = (
