@@ -218,11 +218,17 @@ def normalize_path(c: Column) -> Column:
     return F.regexp_replace(c, r"^file:/+", "/")
 
 
+def _with_load_day(rows: DataFrame, items: list[dict]) -> DataFrame:
+    """Tag each row with the load day of the file it came from; an unplanned file fails the job."""
+    day_of = F.create_map(*[x for it in items for x in (F.lit(_norm_dir(it["path"])), F.lit(it["load_date"]))])
+    path = normalize_path(F.col("_metadata.file_path"))
+    missing = F.raise_error(F.concat(F.lit("file is not in the landing plan: "), path))
+    return rows.withColumn("load_date", F.coalesce(day_of[path], missing.cast("string")))
+
+
 def _land_entity(spark: SparkSession, items: list[dict], raw_root: str, entity: str) -> None:
     columns = read_export_csv(spark, items[0]["path"]).columns
-    day_of = F.create_map(*[x for it in items for x in (F.lit(_norm_dir(it["path"])), F.lit(it["load_date"]))])
-    rows = read_checked_csv(spark, [it["path"] for it in items], columns)
-    rows = rows.withColumn("load_date", day_of[normalize_path(F.col("_metadata.file_path"))])
+    rows = _with_load_day(read_checked_csv(spark, [it["path"] for it in items], columns), items)
     try:
         write_raw_days(rows, raw_root, entity, [it["load_date"] for it in items])
     except Exception as exc:
@@ -233,10 +239,7 @@ def _land_entity(spark: SparkSession, items: list[dict], raw_root: str, entity:
         for it in items:
             groups.setdefault(tuple(read_export_csv(spark, it["path"]).columns), []).append(it)
         for header, members in groups.items():
-            day_of = F.create_map(*[x for it in members
-                                    for x in (F.lit(_norm_dir(it["path"])), F.lit(it["load_date"]))])
-            part = read_checked_csv(spark, [it["path"] for it in members], list(header))
-            part = part.withColumn("load_date", day_of[normalize_path(F.col("_metadata.file_path"))])
+            part = _with_load_day(read_checked_csv(spark, [it["path"] for it in members], list(header)), members)
             write_raw_days(part, raw_root, entity, [it["load_date"] for it in members])
 
 
@@ -245,8 +248,9 @@ def land_exports_many(spark: SparkSession, inboxes: Mapping[str, str], raw_root:
     """Land the accepted exports of several inboxes (``{load_date: inbox_dir}``).
 
     All files of one entity are read and written by one Spark job: their
-    headers are checked against the first file's, and if any differs, each
-    file is landed on its own so values keep their column names.
+    headers are checked against the first file's, and if any differs, the
+    files are grouped by header and each group is landed by its own job, so
+    values keep their column names.  Entities are landed side by side.
     """
     plan = plan_landing(spark, inboxes, keywords)
     by_entity: dict[str, list[dict]] = {}
