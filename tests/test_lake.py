@@ -239,3 +239,29 @@ def test_command_line_runs_a_day_and_sql(spark, tmp_path, capsys):
     assert '"sales_with_clients"' in capsys.readouterr().out
     main(["sql", "--database", "t_cli", "--query", "SELECT count(*) AS n FROM transacciones"])
     assert "|3  |" in capsys.readouterr().out
+
+
+def test_backfill_stopped_inside_a_write_resumes_cleanly(spark, tmp_path):
+    from tidelake.functions.rules import DEFAULT_RULES, parse_float
+
+    raw_root = str(tmp_path / "raw")
+    for i in range(1, 5):
+        _raw_day(tmp_path, "transacciones", f"2024-01-0{i}", TX_HEADER, DAY1_TX)
+    progress, st_root = str(tmp_path / "progress"), str(tmp_path / "st")
+
+    def crash_on_day_three(c, dtype=None):
+        # Simulates an executor failure while the batch holding 2024-01-03 is being written.
+        return F.when(F.col("load_date") == "2024-01-03", F.raise_error(F.lit("stopped"))).otherwise(parse_float(c))
+
+    crashing = {**DEFAULT_RULES, "precio": crash_on_day_three}
+    with pytest.raises(Exception):
+        staging.backfill(spark, raw_root, st_root, progress, ["transacciones"], rules=crashing, batch_days=2)
+    assert sorted(r["load_date"] for r in read_progress_rows(spark, progress)) == ["2024-01-01", "2024-01-02"]
+    days_visible = {r["load_date"] for r in staged.read_staged(spark, st_root, "transacciones").collect()}
+    assert days_visible == {"2024-01-01", "2024-01-02"}
+    staging.backfill(spark, raw_root, st_root, progress, ["transacciones"], batch_days=2)
+    clean = str(tmp_path / "clean")
+    staging.stage_all(spark, raw_root, clean, ["transacciones"])
+    a = staged.read_staged(spark, st_root, "transacciones").collect()
+    b = staged.read_staged(spark, clean, "transacciones").collect()
+    assert sorted(map(tuple, a), key=str) == sorted(map(tuple, b), key=str)
