@@ -1,7 +1,6 @@
 """Lake behaviour: routing, landing, staging reruns, catalog drift, backfills, results."""
 
 import os
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F

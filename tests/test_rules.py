@@ -1,16 +1,15 @@
 """Staging rules on hand-made edge rows."""
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tidelake.functions.rules import DEFAULT_RULES, LITERAL_RULES, standardize, validate_load_date
+from tidelake.functions.rules import LITERAL_RULES, standardize, validate_load_date
 from tidelake.functions.text import results_as_text
 from tidelake.operators import lake_queries as lq
 
-import pytest
-
 # Made-up client and transaction rows for the test, with the awkward cases:
 # lower-case types, hyphens, quotes and commas in names, empty and null fields.
 CLIENTS = [

@@ -242,24 +242,6 @@ def reconcile_raw_staged(spark: SparkSession, raw_root: str, staged_root: str,
         rows, "entity string, load_date string, raw_rows bigint, staged_rows bigint, new_nulls bigint")
 
 
-def entity_columns(entity: str) -> list[str]:
-    return list(ENTITY_COLUMNS[entity])
-
-
-__all__ = [
-    "CSV_OPTIONS",
-    "backfill",
-    "raw_load_days",
-    "read_progress",
-    "reconcile_raw_staged",
-    "stage_all",
-    "stage_entities",
-    "stage_load",
-    "stage_loads",
-    "staged_loads",
-]
-
-
 def raw_row_counts(spark: SparkSession, raw_root: str, entities: Iterable[str] = ENTITIES) -> DataFrame:
     """Data rows per entity and raw load day, read back from the raw zone."""
     parts = []

@@ -9,7 +9,6 @@ values, and returns the lazy result.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidelake.functions.rules import LITERAL_RULES
 from tidelake.functions.text import results_as_text as _as_text
