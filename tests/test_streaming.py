@@ -46,7 +46,7 @@ def test_streaming_sales_totals_equal_the_batch_result(spark, tmp_path):
     _deliver(tmp_path, "2024-01-03")
     loads.sales_by_client_stream(spark, src, out, ckpt)
     loads.sales_by_client_stream(spark, src, out, ckpt)
-    got = sorted(map(tuple, spark.read.parquet(out).collect()), key=str)
+    got = sorted(map(tuple, loads.read_result_table(spark, out).collect()), key=str)
     want = sorted(map(tuple, sales_by_client(standardize(_batch(spark))).collect()), key=str)
     assert got == want
 
@@ -56,5 +56,5 @@ def test_streaming_load_quality(spark, tmp_path):
     for day in DAYS:
         _deliver(tmp_path, day)
         loads.load_quality_stream(spark, src, out, ckpt)
-    got = {r["load_date"]: tuple(r)[1:] for r in spark.read.parquet(out).collect()}
+    got = {r["load_date"]: tuple(r)[1:] for r in loads.read_result_table(spark, out).collect()}
     assert got == {"2024-01-01": (2, 1, 0, 0), "2024-01-02": (2, 0, 1, 1), "2024-01-03": (2, 0, 0, 0)}

@@ -64,12 +64,28 @@ def stage_new_loads(spark: SparkSession, source_dir: str, staged_dir: str, check
     return _run(writer, available_now)
 
 
+RESULT_PARTITION = "snapshot"
+
+
 def _replace_table(path: str):
+    """A micro-batch sink that swaps in the complete result at job commit.
+
+    The result lives in one constant partition replaced by a dynamic
+    overwrite, so readers see the previous result until the new one is
+    committed, never a half-written table; a replayed batch rewrites it.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        (batch.withColumn(RESULT_PARTITION, F.lit("current")).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(RESULT_PARTITION).parquet(path))
     return write
 
 
+def read_result_table(spark: SparkSession, path: str) -> DataFrame:
+    """The current result of a streaming job kept by :func:`sales_by_client_stream` or
+    :func:`load_quality_stream`."""
+    return spark.read.parquet(path).drop(RESULT_PARTITION)
+
+
 def sales_by_client_stream(spark: SparkSession, source_dir: str, result_dir: str, checkpoint_dir: str,
                            available_now: bool = True) -> StreamingQuery:
     """Keep per-client sales totals current in ``result_dir`` as loads arrive.
