@@ -51,6 +51,7 @@ CASES = {
     "client_history": cl.CLIENT_HISTORY_SQL,
     "client_load_diff": cl.CLIENT_LOAD_DIFF_SQL,
     "latest_suppliers": cl.LATEST_SUPPLIERS_SQL,
+    "supplier_energy_changes": cl.SUPPLIER_ENERGY_CHANGES_SQL,
     "volume_price_regression": md.VOLUME_PRICE_REGRESSION_SQL,
     "route_exports": ib.ROUTE_EXPORTS_SQL,
     "landing_conflicts": ib.LANDING_CONFLICTS_SQL,

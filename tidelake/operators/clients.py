@@ -124,6 +124,28 @@ def merge_client_load(master: DataFrame | None, load: DataFrame) -> DataFrame:
     return merged.select(*out)
 
 
+
+def supplier_energy_changes(proveedores: DataFrame) -> DataFrame:
+    """Supplier loads whose staged energy type differs from the supplier's previous load.
+
+    One energy type per supplier and load (the smallest, nulls last), then a
+    comparison with the previous load holding the supplier, null equal to
+    null.  Supplier exports re-spell the type from load to load, so this
+    shows how much of the catalogue drifts and which suppliers really
+    change.  The window runs over one row per supplier and load.
+    """
+    per_load = (proveedores.where(F.col("nombre_proveedor").isNotNull())
+                .groupBy("nombre_proveedor", "load_date")
+                .agg(F.min(F.struct(*_nulls_last("tipo_energia"))).alias("_b"))
+                .select("nombre_proveedor", "load_date", F.col("_b.tipo_energia").alias("tipo_energia")))
+    w = Window.partitionBy("nombre_proveedor").orderBy("load_date")
+    prev_day, prev_type = F.lag("load_date").over(w), F.lag("tipo_energia").over(w)
+    marked = per_load.select("nombre_proveedor", "load_date", "tipo_energia",
+                             prev_day.alias("previous_load"), prev_type.alias("previous_tipo_energia"))
+    return (marked.where(F.col("previous_load").isNotNull()
+                         & ~F.col("tipo_energia").eqNullSafe(F.col("previous_tipo_energia")))
+            .select("nombre_proveedor", "previous_load", "load_date", "previous_tipo_energia", "tipo_energia"))
+
 # Reference SQL, over the raw tables.
 _PICK = "nombre ASC NULLS LAST, ciudad ASC NULLS LAST, tipo_identificacion ASC NULLS LAST"
 LATEST_CLIENTS_SQL = f"""WITH c AS ({_C})
@@ -165,3 +187,11 @@ QUALIFY row_number() OVER (PARTITION BY identificacion ORDER BY load_date DESC,
 span AS (SELECT identificacion, min(load_date) AS first_load, max(load_date) AS last_load
          FROM c WHERE identificacion IS NOT NULL GROUP BY identificacion)
 SELECT latest.*, span.first_load, span.last_load FROM latest JOIN span USING (identificacion)"""
+SUPPLIER_ENERGY_CHANGES_SQL = f"""WITH p AS ({_P}),
+per_load AS (SELECT nombre_proveedor, load_date, tipo_energia FROM p WHERE nombre_proveedor IS NOT NULL
+             QUALIFY row_number() OVER (PARTITION BY nombre_proveedor, load_date
+                                        ORDER BY tipo_energia ASC NULLS LAST) = 1),
+marked AS (SELECT *, lag(load_date) OVER w AS previous_load, lag(tipo_energia) OVER w AS previous_tipo_energia
+           FROM per_load WINDOW w AS (PARTITION BY nombre_proveedor ORDER BY load_date))
+SELECT nombre_proveedor, previous_load, load_date, previous_tipo_energia, tipo_energia FROM marked
+WHERE previous_load IS NOT NULL AND tipo_energia IS DISTINCT FROM previous_tipo_energia"""

@@ -210,6 +210,10 @@ def latest_suppliers(spark: SparkSession, root: str) -> DataFrame:
     return cl.latest_suppliers(_pv(spark, root))
 
 
+def supplier_energy_changes(spark: SparkSession, root: str) -> DataFrame:
+    return cl.supplier_energy_changes(_pv(spark, root))
+
+
 def resolve_client_entities(spark: SparkSession, root: str) -> DataFrame:
     return en.resolve_client_entities(read_table(spark, root, "clientes"))
 
