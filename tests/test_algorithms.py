@@ -137,3 +137,42 @@ def test_client_segments_cover_every_matched_client(spark):
         clients, df.nombre_entidad == clients.nombre, "left_semi").select("nombre_entidad").distinct().count()
     assert seg.count() == matched
     assert {r[0] for r in seg.select("segment").distinct().collect()} <= {0, 1, 2, 3}
+
+
+def test_client_segments_recover_separated_groups(spark):
+    # Made-up buyers in three clearly different behaviours: small households on
+    # solar, mid-size firms on wind, industrial buyers on hydro.
+    rng = random.Random(11)
+    profiles = {"hogar": (50, 900.0, "solar", 3), "pyme": (5_000, 600.0, "eólica", 12),
+                "industria": (500_000, 300.0, "hidroeléctrica", 40)}
+    rows, truth = [], {}
+    for kind, (kwh, price, energy, sales) in profiles.items():
+        for i in range(30):
+            name = f"{kind} {i}"
+            truth[name] = kind
+            for d in range(sales):
+                rows.append(("venta", name, str(kwh * rng.uniform(0.9, 1.1)), str(price * rng.uniform(0.95, 1.05)),
+                             energy, f"2024-01-{1 + d % 28:02d}"))
+    tx = spark.createDataFrame(rows, "tipo_transaccion string, nombre_entidad string, cantidad_comprada string, "
+                                     "precio string, tipo_energia string, load_date string")
+    from tidelake.functions.rules import standardize
+    clients = spark.createDataFrame([(n,) for n in truth], "nombre string")
+    seg = {r["nombre_entidad"]: r["segment"] for r in client_segments(standardize(tx), clients, k=3).collect()}
+    assert set(seg) == set(truth)
+    for kind in profiles:
+        assert len({seg[n] for n, k in truth.items() if k == kind}) == 1
+    assert len(set(seg.values())) == 3
+
+
+def test_run_sql_binds_parameters_and_keeps_types(spark, tmp_path):
+    from tidelake.sources.catalog import run_sql
+
+    spark.sql("CREATE DATABASE IF NOT EXISTS t_sql")
+    spark.createDataFrame([("venta", 2.5), ("compra", 1.0)], "tipo string, precio float").write.mode(
+        "overwrite").option("path", str(tmp_path / "ventas")).saveAsTable("t_sql.ventas_ext")
+    before = spark.catalog.currentDatabase()
+    df = run_sql(spark, "t_sql", "SELECT tipo, precio * 2 AS doble, precio * precio AS cuadrado FROM ventas_ext "
+                                 "WHERE tipo = :kind", {"kind": "venta"})
+    assert spark.catalog.currentDatabase() == before
+    assert [tuple(r) for r in df.collect()] == [("venta", 5.0, 6.25)]
+    assert dict(df.dtypes)["doble"] == "double" and dict(df.dtypes)["cuadrado"] == "float"
