@@ -226,6 +226,11 @@ def _with_load_day(rows: DataFrame, items: list[dict]) -> DataFrame:
     return rows.withColumn("load_date", F.coalesce(day_of[path], missing.cast("string")))
 
 
+def land_entity_files(spark: SparkSession, items: list[dict], raw_root: str, entity: str) -> None:
+    """Land planned files of one entity (items from :func:`plan_landing`) with one job per header."""
+    _land_entity(spark, items, raw_root, entity)
+
+
 def _land_entity(spark: SparkSession, items: list[dict], raw_root: str, entity: str) -> None:
     columns = read_export_csv(spark, items[0]["path"]).columns
     rows = _with_load_day(read_checked_csv(spark, [it["path"] for it in items], columns), items)
