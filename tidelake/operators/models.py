@@ -36,6 +36,22 @@ def volume_price_regression(transacciones: DataFrame) -> DataFrame:
         F.when(slope.isNotNull() & (F.col("_vy") > 0), F.col("_r2")).alias("r2"))
 
 
+# Energy families for the mix features, each with the stem its spellings start
+# with once accents, marks, spaces and punctuation are removed.
+ENERGY_STEMS = (("hidroelectrica", "hidroelec"), ("hidrica", "hidric"), ("termica", "termic"),
+                ("eolica", "eolic"), ("solar", "solar"), ("nuclear", "nuclear"), ("biomasa", "biomas"))
+
+
+def energy_family(c: F.Column) -> F.Column:
+    """The energy family of a raw or staged spelling ('Eólica', 'EOLICA ', 'bio-masa'), else 'otra'."""
+    folded = F.translate(F.lower(c), "áéíóúüàèìòù", "aeiouuaeiou")
+    letters = F.regexp_replace(F.regexp_replace(folded, r"\p{M}", ""), r"[^a-z]", "")
+    family = F.lit("otra")
+    for name, stem in reversed(ENERGY_STEMS):
+        family = F.when(letters.startswith(stem), F.lit(name)).otherwise(family)
+    return F.when(c.isNull(), F.lit("otra")).otherwise(family)
+
+
 def client_features(transacciones: DataFrame, clientes: DataFrame) -> DataFrame:
     """Buying behaviour per client name that matches a client record.
 
@@ -44,7 +60,7 @@ def client_features(transacciones: DataFrame, clientes: DataFrame) -> DataFrame:
     """
     sales = transacciones.where((F.col("tipo_transaccion") == "venta") & F.col("nombre_entidad").isNotNull())
     q = F.col("cantidad_comprada").cast("double")
-    energy = F.coalesce(F.col("tipo_energia"), F.lit("(none)"))
+    energy = energy_family(F.col("tipo_energia"))
     per_name = sales.groupBy("nombre_entidad").agg(
         F.count(F.lit(1)).alias("sales"),
         F.count_distinct("load_date").alias("active_days"),
@@ -62,15 +78,14 @@ def client_features(transacciones: DataFrame, clientes: DataFrame) -> DataFrame:
     return per_name.join(known, "nombre_entidad", "left_semi").join(mix_map, "nombre_entidad", "left")
 
 
-def client_segments(transacciones: DataFrame, clientes: DataFrame, k: int = 5, seed: int = 7,
-                    energies: tuple[str, ...] = ("hidroeléctrica", "térmica", "eólica", "solar", "hídrica",
-                                                 "nuclear", "biomasa")) -> DataFrame:
+def client_segments(transacciones: DataFrame, clientes: DataFrame, k: int = 5, seed: int = 7) -> DataFrame:
     """Cluster clients into ``k`` segments by volume, frequency, price and energy mix.
 
     Features are log-scaled, standardized and clustered with Spark ML's
-    distributed k-means; the energy-mix share uses the seven energy types
-    named in the export documentation (other spellings count in none).
+    distributed k-means; the energy mix is the share of kWh per energy
+    family, whatever the spelling.
     """
+    energies = [name for name, _ in ENERGY_STEMS]
     from pyspark.ml import Pipeline
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import StandardScaler, VectorAssembler
