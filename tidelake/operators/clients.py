@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from tidelake.functions.rules import STAGED_CLIENTES_SQL as _C
+from tidelake.operators.models import ENERGY_STEMS, energy_family
 from tidelake.functions.rules import STAGED_PROVEEDORES_SQL as _P
 
 
@@ -130,9 +131,10 @@ def supplier_energy_changes(proveedores: DataFrame) -> DataFrame:
 
     One energy type per supplier and load (the smallest, nulls last), then a
     comparison with the previous load holding the supplier, null equal to
-    null.  Supplier exports re-spell the type from load to load, so this
-    shows how much of the catalogue drifts and which suppliers really
-    change.  The window runs over one row per supplier and load.
+    null.  Supplier exports re-spell the type from load to load;
+    ``same_family`` is true when both spellings name the same energy family
+    (spelling drift) and false for a real re-classification.  The window runs
+    over one row per supplier and load.
     """
     per_load = (proveedores.where(F.col("nombre_proveedor").isNotNull())
                 .groupBy("nombre_proveedor", "load_date")
@@ -142,9 +144,11 @@ def supplier_energy_changes(proveedores: DataFrame) -> DataFrame:
     prev_day, prev_type = F.lag("load_date").over(w), F.lag("tipo_energia").over(w)
     marked = per_load.select("nombre_proveedor", "load_date", "tipo_energia",
                              prev_day.alias("previous_load"), prev_type.alias("previous_tipo_energia"))
+    same = energy_family(F.col("tipo_energia")) == energy_family(F.col("previous_tipo_energia"))
     return (marked.where(F.col("previous_load").isNotNull()
                          & ~F.col("tipo_energia").eqNullSafe(F.col("previous_tipo_energia")))
-            .select("nombre_proveedor", "previous_load", "load_date", "previous_tipo_energia", "tipo_energia"))
+            .select("nombre_proveedor", "previous_load", "load_date", "previous_tipo_energia", "tipo_energia",
+                    same.alias("same_family")))
 
 # Reference SQL, over the raw tables.
 _PICK = "nombre ASC NULLS LAST, ciudad ASC NULLS LAST, tipo_identificacion ASC NULLS LAST"
@@ -187,11 +191,17 @@ QUALIFY row_number() OVER (PARTITION BY identificacion ORDER BY load_date DESC,
 span AS (SELECT identificacion, min(load_date) AS first_load, max(load_date) AS last_load
          FROM c WHERE identificacion IS NOT NULL GROUP BY identificacion)
 SELECT latest.*, span.first_load, span.last_load FROM latest JOIN span USING (identificacion)"""
+_LETTERS_SQL = "regexp_replace(strip_accents(lower({c})), '[^a-z]', '', 'g')"
+_FAMILY_SQL = ("(CASE WHEN {c} IS NULL THEN 'otra' "
+               + " ".join(f"WHEN starts_with({_LETTERS_SQL}, '{stem}') THEN '{name}'" for name, stem in ENERGY_STEMS)
+               + " ELSE 'otra' END)")
 SUPPLIER_ENERGY_CHANGES_SQL = f"""WITH p AS ({_P}),
 per_load AS (SELECT nombre_proveedor, load_date, tipo_energia FROM p WHERE nombre_proveedor IS NOT NULL
              QUALIFY row_number() OVER (PARTITION BY nombre_proveedor, load_date
                                         ORDER BY tipo_energia ASC NULLS LAST) = 1),
 marked AS (SELECT *, lag(load_date) OVER w AS previous_load, lag(tipo_energia) OVER w AS previous_tipo_energia
            FROM per_load WINDOW w AS (PARTITION BY nombre_proveedor ORDER BY load_date))
-SELECT nombre_proveedor, previous_load, load_date, previous_tipo_energia, tipo_energia FROM marked
+SELECT nombre_proveedor, previous_load, load_date, previous_tipo_energia, tipo_energia,
+       {_FAMILY_SQL.format(c='tipo_energia')} = {_FAMILY_SQL.format(c='previous_tipo_energia')} AS same_family
+FROM marked
 WHERE previous_load IS NOT NULL AND tipo_energia IS DISTINCT FROM previous_tipo_energia"""
