@@ -176,3 +176,14 @@ def test_run_sql_binds_parameters_and_keeps_types(spark, tmp_path):
     assert spark.catalog.currentDatabase() == before
     assert [tuple(r) for r in df.collect()] == [("venta", 5.0, 6.25)]
     assert dict(df.dtypes)["doble"] == "double" and dict(df.dtypes)["cuadrado"] == "float"
+
+
+def test_sketch_edges_all_null_names_and_null_groups(spark):
+    rows = [("venta", None, "solar", "2024-01-01")] * 3 + [("venta", "a", None, "2024-01-01"),
+                                                          ("compra", "b", None, "2024-01-01")]
+    df = spark.createDataFrame(rows, "tipo_transaccion string, nombre_entidad string, tipo_energia string, "
+                                     "load_date string")
+    got = {(r["load_date"], r["tipo_energia"]): (r["sales"], r["buyers"]) for r in approx_distinct_buyers(df).collect()}
+    assert got == {("2024-01-01", "solar"): (3, 0), ("2024-01-01", None): (1, 1)}
+    heavy = {r["nombre_entidad"] for r in heavy_entities(df).collect()}
+    assert heavy == {"a", "b"}
