@@ -264,3 +264,14 @@ def test_backfill_stopped_inside_a_write_resumes_cleanly(spark, tmp_path):
     a = staged.read_staged(spark, st_root, "transacciones").collect()
     b = staged.read_staged(spark, clean, "transacciones").collect()
     assert sorted(map(tuple, a), key=str) == sorted(map(tuple, b), key=str)
+
+
+def test_daily_run_in_a_new_catalog_registers_tables_it_did_not_load(spark, tmp_path):
+    lake = str(tmp_path / "lake")
+    run_daily_load(spark, _inbox(tmp_path, "2024-01-01"), lake, "t_first_catalog", "2024-01-01")
+    only_tx = tmp_path / "inbox2" / "2024-01-02"
+    write_csv(only_tx / "transacciones.csv", TX_HEADER, DAY2_TX)
+    # A database the run has never seen stands for a new session's empty catalog.
+    got = run_daily_load(spark, str(only_tx), lake, "t_second_catalog", "2024-01-02")
+    assert {k: v["rows"] for k, v in got.items()} == {
+        "clients_by_id_type": 2, "transaction_totals": 5, "sales_with_clients": 3}
