@@ -275,3 +275,22 @@ def test_daily_run_in_a_new_catalog_registers_tables_it_did_not_load(spark, tmp_
     got = run_daily_load(spark, str(only_tx), lake, "t_second_catalog", "2024-01-02")
     assert {k: v["rows"] for k, v in got.items()} == {
         "clients_by_id_type": 2, "transaction_totals": 5, "sales_with_clients": 3}
+
+
+def test_named_staging_helpers(spark, tmp_path):
+    from tidelake.functions.rules import cast_measures, lower_categories, strip_id_hyphens, upper_document_type
+
+    rows = spark.createDataFrame([("VENTA", "Ana", "1e2", "3", "Solar")], ", ".join(f"{c} string" for c in TX_HEADER))
+    typed = cast_measures(lower_categories(rows))
+    assert tuple(typed.collect()[0]) == ("venta", "Ana", 100.0, 3.0, "solar")
+    ids = spark.createDataFrame([("cc", "1-2")], "tipo_identificacion string, identificacion string")
+    assert tuple(strip_id_hyphens(upper_document_type(ids)).collect()[0]) == ("CC", "12")
+    st_root = str(tmp_path / "st")
+    assert staged.write_staged_parquet(typed, st_root, "transacciones", "2024-01-05") == 1
+    catalog.register_tables(spark, "t_helpers", st_root, ["transacciones"])
+    assert catalog.scan_staged(spark, "t_helpers", "transacciones", "2024-01-05").count() == 1
+    assert catalog.scan_staged(spark, "t_helpers", "transacciones", "2024-01-06").count() == 0
+    write_csv(tmp_path / "in" / "clientes.csv", CLIENT_HEADER, DAY1_CLIENTS)
+    write_csv(tmp_path / "in" / "otros.txt", ["a"], [("1",)])
+    routed = {r["file_name"]: r["accepted"] for r in inbox.route_inbox(spark, str(tmp_path / "in")).collect()}
+    assert routed == {"clientes.csv": True, "otros.txt": False}
