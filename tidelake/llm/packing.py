@@ -12,10 +12,12 @@ never text or tokens.
 from __future__ import annotations
 
 import os
+import string
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,8 +30,10 @@ from tidelake.llm.staging import bound_batches, written
 BLOCK = 100_000
 #: A sequence is done when this share of it is filled.
 NEARLY_FULL = 0.995
-#: Words whose ids a Python worker remembers.
-REMEMBERED = 800_000
+#: Parts of texts whose ids a Python worker remembers, twice.
+REMEMBERED = 200_000
+#: Characters of text that are split at once.
+GROUP_CHARS = 1 << 20
 #: The id that ends a document.
 END_ID = 1
 
@@ -46,25 +50,68 @@ class _WordIds:
 
     The tokenizer drops white space and never joins what it separates, so a
     text's ids are those of its space-separated parts, one after another.
-    Most parts occur again and again and are encoded once.
+    Most parts occur again and again and are encoded once.  Parts that were
+    not used for long are forgotten: the memory has two halves, and the older
+    one is dropped when the newer is full.
     """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker on each core
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        new = list(set().union(*split).difference(self.known))
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known, new = {}, list(set().union(*split))
-        for at in range(0, len(new), 10_000):
-            words = new[at: at + 10_000]
-            for word, found in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False)):
-                self.known[word] = b"".join(i.to_bytes(4, "little") for i in found.ids)
+        self.older: dict[str, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+
+    def encode(self, texts: list[str]) -> Iterator[bytes]:
+        """The ids of each text."""
+        group, size = [], 0
+        for text in texts:
+            group.append(text)
+            size += len(text)
+            if size >= GROUP_CHARS:
+                yield from self._encode_group(group)
+                group, size = [], 0
+        yield from self._encode_group(group)
+
+    def _encode_group(self, texts: list[str]) -> list[bytes]:
+        # The tokenizer lowers letters itself; lowering A-Z before leaves fewer different parts.
+        split = [t.encode("utf-8", "replace").lower().decode().replace("\n", " ").split(" ") for t in texts]
+        new = set().union(*split).difference(self.known)
+        if len(self.known) > REMEMBERED:
+            self.older, self.known, new = self.known, {}, set().union(*split)
+        found = {word: self.older[word] for word in new if word in self.older}
+        self.known.update(found)
+        self._learn(new.difference(found))
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
+    def _learn(self, new: Iterable[str]) -> None:
+        """Encode new parts: a word and the punctuation after it on their own, and all words of a group together."""
+        letters, marked, others = set(), [], []
+        for part in new:
+            word = part.rstrip(string.punctuation)
+            if not word.isalpha():
+                others.append(part)
+                continue
+            letters.add(word)
+            if len(word) < len(part):
+                marked.append((part, word, part[len(word):]))
+        others += {mark for _, _, mark in marked}.difference(self.known, others)
+        for part, encoded in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
+            self.known[part] = np.array(encoded.ids, "<u4").tobytes()
+        words = list(letters.difference(self.known))
+        groups = [words[at: at + 500] for at in range(0, len(words), 500)]
+        for group, encoded in zip(groups, self.tokenizer.encode_batch_fast(
+                [" ".join(group) for group in groups], add_special_tokens=False)):
+            ids = np.array(encoded.ids, "<u4")
+            data, start = ids.tobytes(), 0
+            for word, end in zip(group, (np.flatnonzero(self.ends_word[ids]) + 1).tolist(), strict=True):
+                self.known[word] = data[4 * start: 4 * end]
+                start = end
+        for part, word, mark in marked:
+            self.known[part] = self.known[word] + self.known[mark]
+
 
 @lru_cache(maxsize=2)
 def _word_ids(path: str) -> _WordIds:
