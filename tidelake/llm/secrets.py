@@ -129,11 +129,12 @@ def redact_secrets(docs: DataFrame, text: str = "text", length: str | None = "n_
     All rows and columns stay; texts without secrets are unchanged, and so are nulls.
     """
     found = find_secrets(docs, text, "__secrets")
-    columns = {text: redacted(F.col(text), F.col("__secrets"))}
+    clean = found.withColumn("__clean", redacted(F.col(text), F.col("__secrets")))
+    columns = {text: F.col("__clean")}
     if length in docs.columns:
-        columns[length] = F.when(F.size("__secrets") > 0, F.length(columns[text]).cast(
+        columns[length] = F.when(F.size("__secrets") > 0, F.length("__clean").cast(
             docs.schema[length].dataType)).otherwise(F.col(length))
-    return found.select(*(columns[c].alias(c) if c in columns else F.col(c) for c in docs.columns))
+    return clean.select(*(columns[c].alias(c) if c in columns else F.col(c) for c in docs.columns))
 
 
 def secret_report(docs: DataFrame) -> DataFrame:
