@@ -21,8 +21,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, LongType, StructType
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from tidelake.llm.staging import bound_batches, written
 
@@ -60,6 +61,9 @@ class _WordIds:
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
+        # ASCII words in lower case are already in the form that the model takes.
+        self.direct = Tokenizer(self.tokenizer.model)
+        self.direct.pre_tokenizer = WhitespaceSplit()
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
@@ -100,15 +104,17 @@ class _WordIds:
         others += {mark for _, _, mark in marked}.difference(self.known, others)
         for part, encoded in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
             self.known[part] = np.array(encoded.ids, "<u4").tobytes()
-        words = list(letters.difference(self.known))
-        groups = [words[at: at + 500] for at in range(0, len(words), 500)]
-        for group, encoded in zip(groups, self.tokenizer.encode_batch_fast(
-                [" ".join(group) for group in groups], add_special_tokens=False)):
-            ids = np.array(encoded.ids, "<u4")
-            data, start = ids.tobytes(), 0
-            for word, end in zip(group, (np.flatnonzero(self.ends_word[ids]) + 1).tolist(), strict=True):
-                self.known[word] = data[4 * start: 4 * end]
-                start = end
+        letters.difference_update(self.known)
+        plain = list(filter(str.isascii, letters))
+        for tokenizer, words in ((self.direct, plain), (self.tokenizer, list(letters.difference(plain)))):
+            groups = [words[at: at + 500] for at in range(0, len(words), 500)]
+            for group, encoded in zip(groups, tokenizer.encode_batch_fast(
+                    [" ".join(group) for group in groups], add_special_tokens=False)):
+                ids = np.array(encoded.ids, "<u4")
+                data, start = ids.tobytes(), 0
+                for word, end in zip(group, (np.flatnonzero(self.ends_word[ids]) + 1).tolist(), strict=True):
+                    self.known[word] = data[4 * start: 4 * end]
+                    start = end
         for part, word, mark in marked:
             self.known[part] = self.known[word] + self.known[mark]
 
@@ -118,26 +124,30 @@ def _word_ids(path: str) -> _WordIds:
     return _WordIds(path)
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, capacity: int) -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, with_ids: bool = False) -> DataFrame:
     """Cut each document's token ids, with the end id after them, into pieces of ``capacity`` ids.
 
     Only longer documents are cut, and only their last piece may be shorter.
     Returns ``doc_id``, ``piece``, ``start``, ``length`` and ``ids_crc32`` of the
-    ids as unsigned 32-bit little-endian integers.  A null or empty text is
-    one piece with the end id alone.
+    ids as unsigned 32-bit little-endian integers, and if asked ``token_ids``.
+    A null or empty text is one piece with the end id alone.
     """
     bound_batches(docs.sparkSession)
+    fields = [*_PIECE_ARROW, pa.field("token_ids", pa.list_(pa.int32()))] if with_ids else [*_PIECE_ARROW]
+
+    def described(ids: bytes, piece: int) -> dict:
+        part = ids[4 * capacity * piece: 4 * capacity * (piece + 1)]
+        found = {"piece": piece, "start": capacity * piece, "length": len(part) // 4, "ids_crc32": zlib.crc32(part)}
+        return found | {"token_ids": np.frombuffer(part, np.int32)} if with_ids else found
 
     def cut(texts: pa.Array) -> pa.Array:
-        rows = []
-        for ids in _word_ids(tokenizer).encode([t or "" for t in texts.to_pylist()]):
-            ids += END_ID.to_bytes(4, "little")
-            rows.append([{"piece": n, "start": at // 4, "length": len(part) // 4, "ids_crc32": zlib.crc32(part)}
-                         for n, at in enumerate(range(0, len(ids), 4 * capacity))
-                         for part in (ids[at: at + 4 * capacity],)])
-        return pa.array(rows, pa.list_(_PIECE_ARROW))
-
-    _cut = F.arrow_udf(lambda texts: cut(texts), ArrayType(_PIECE))
+        end = END_ID.to_bytes(4, "little")
+        encoded = (ids + end for ids in _word_ids(tokenizer).encode([t or "" for t in texts.to_pylist()]))
+        return pa.array([[described(ids, n) for n in range(-(-len(ids) // (4 * capacity)))] for ids in encoded],
+                        pa.list_(pa.struct(fields)))
+
+    made = StructType([*_PIECE, *([StructField("token_ids", ArrayType(IntegerType()))] if with_ids else [])])
+    _cut = F.arrow_udf(lambda texts: cut(texts), ArrayType(made))
     return docs.select("doc_id", _cut("text").alias("pieces")).select("doc_id", F.inline("pieces"))
 
 
@@ -220,3 +230,21 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 4096) -> Dat
     numbered = sequences.withColumn("sequence_id", F.monotonically_increasing_id())
     return numbered.select("sequence_id", F.inline("parts")).select(
         "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def sequence_tokens(docs: DataFrame, placed: DataFrame, tokenizer: str, capacity: int = 4096) -> DataFrame:
+    """The token ids of every packed sequence: ``sequence_id`` and ``token_ids``.
+
+    ``placed`` is what ``pack_documents`` returned for ``docs``.  Pieces find
+    their places by document, piece and checksum.  Of repeated rows one gives
+    the tokens for all their places.
+    """
+    keys = ["doc_id", "piece", "ids_crc32"]
+    pieces = token_pieces(docs.select(F.col("doc_id").cast("long"), "text"), tokenizer, capacity, with_ids=True)
+    pieces = pieces.dropDuplicates(keys).select(*(F.col(k).alias(f"_{k}") for k in keys), "token_ids")
+    same = F.lit(True)
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col(f"_{k}"))
+    parts = F.sort_array(F.collect_list(F.struct("offset", "token_ids")))  # at most one sequence of tokens
+    return placed.join(pieces, same).groupBy("sequence_id").agg(parts.alias("parts")).select(
+        "sequence_id", F.flatten("parts.token_ids").alias("token_ids"))
