@@ -51,9 +51,9 @@ def transactions_of_type(transacciones: DataFrame, kind: str = "venta") -> DataF
 
 
 def _sale_client_pairs(sales: DataFrame, clients: DataFrame, rows_per_task: int | None) -> DataFrame:
-    s = sales.select("nombre_entidad", "tipo_energia")
     c = clients.select("nombre", "tipo_identificacion", "identificacion", "ciudad")
-    pairs = salted_join(s, c, "nombre_entidad", "nombre", rows_per_task=rows_per_task)
+    # Sales keep all their columns here: a client's sales differ in quantity, price and day, which spreads them.
+    pairs = salted_join(sales, c, "nombre_entidad", "nombre", rows_per_task=rows_per_task)
     return pairs.select("nombre_entidad", "tipo_identificacion", "identificacion", "ciudad", "tipo_energia")
 
 
