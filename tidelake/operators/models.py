@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidelake.operators.lake_queries import amount
 from tidelake.functions.rules import STAGED_TRANSACCIONES_SQL as _T
+from tidelake.session import checkpoint_root
 
 
 def volume_price_regression(transacciones: DataFrame) -> DataFrame:
@@ -52,64 +53,74 @@ def energy_family(c: F.Column) -> F.Column:
     return F.when(c.isNull(), F.lit("otra")).otherwise(family)
 
 
-def client_features(transacciones: DataFrame, clientes: DataFrame) -> DataFrame:
-    """Buying behaviour per client name that matches a client record.
+FEATURES = ("volume", "frequency", "price", "main_share")
 
-    Volume (kWh sold), frequency (sale rows and active load days), average
-    unit price, amount billed, and the share of kWh per energy type.
-    """
-    sales = transacciones.where((F.col("tipo_transaccion") == "venta") & F.col("nombre_entidad").isNotNull())
-    q = F.col("cantidad_comprada").cast("double")
-    energy = energy_family(F.col("tipo_energia"))
-    per_name = sales.groupBy("nombre_entidad").agg(
-        F.count(F.lit(1)).alias("sales"),
-        F.count_distinct("load_date").alias("active_days"),
-        F.coalesce(F.sum(q), F.lit(0.0)).alias("kwh"),
-        F.coalesce(F.avg(F.col("precio").cast("double")), F.lit(0.0)).alias("avg_price"),
-        F.coalesce(F.sum(amount().cast("double")), F.lit(0.0)).alias("billed"))
-    mix = (sales.groupBy("nombre_entidad", energy.alias("energy"))
-           .agg(F.coalesce(F.sum(q), F.lit(0.0)).alias("_kwh")))
-    mix_share = mix.join(per_name.select("nombre_entidad", "kwh"), "nombre_entidad").select(
-        "nombre_entidad", "energy",
-        F.when(F.col("kwh") != 0, F.col("_kwh") / F.col("kwh")).otherwise(F.lit(0.0)).alias("share"))
-    mix_map = mix_share.groupBy("nombre_entidad").agg(
-        F.map_from_entries(F.collect_list(F.struct("energy", "share"))).alias("energy_mix"))
-    known = clientes.where(F.col("nombre").isNotNull()).select(F.col("nombre").alias("nombre_entidad")).distinct()
-    return per_name.join(known, "nombre_entidad", "left_semi").join(mix_map, "nombre_entidad", "left")
-
-
-def client_segments(transacciones: DataFrame, clientes: DataFrame, k: int = 5, seed: int = 7) -> DataFrame:
-    """Cluster clients into ``k`` segments by volume, frequency, price and energy mix.
-
-    Features are log-scaled, standardized and clustered with Spark ML's
-    distributed k-means; the energy mix is the share of kWh per energy
-    family, whatever the spelling.
+
+def client_energy(transacciones: DataFrame) -> DataFrame:
+    """Sales, kWh and money per client name and energy type, from sales with positive quantity and price."""
+    sales = transacciones.where((F.col("tipo_transaccion") == "venta") & F.col("nombre_entidad").isNotNull()
+                                & (F.col("cantidad_comprada") > 0) & (F.col("precio") > 0))
+    return sales.groupBy("nombre_entidad", "tipo_energia").agg(
+        F.count(F.lit(1)).alias("sales"), F.sum(F.col("cantidad_comprada").cast("double")).alias("kwh"),
+        F.sum(amount().cast("double")).alias("billed"))
+
+
+def client_features(per_energy: DataFrame) -> DataFrame:
+    """Buying behaviour per client name, each feature standardized over all clients.
+
+    ``volume`` and ``frequency`` are the logarithms of kWh and sales, ``price``
+    is money per kWh and ``main_share`` the largest energy type's share.  A
+    feature that all clients share is 0.
     """
-    energies = [name for name, _ in ENERGY_STEMS]
-    from pyspark.ml import Pipeline
+    clients = per_energy.groupBy("nombre_entidad").agg(
+        F.sum("sales").alias("sales"), F.sum("kwh").alias("kwh"), F.sum("billed").alias("billed"),
+        F.max("kwh").alias("_main")).withColumns({
+            "avg_price": F.col("billed") / F.col("kwh"), "volume": F.log("kwh"), "frequency": F.log("sales"),
+            "price": F.col("billed") / F.col("kwh"), "main_share": F.col("_main") / F.col("kwh")}).drop("_main")
+    stats = clients.agg(*(f(c).alias(f"{f.__name__}_{c}") for c in FEATURES for f in (F.avg, F.stddev_pop))).first()
+    return clients.withColumns({
+        c: (F.col(c) - F.lit(stats[f"avg_{c}"])) / F.lit(stats[f"stddev_pop_{c}"])
+        if (stats[f"stddev_pop_{c}"] or 0) > 1e-12 else F.lit(0.0) for c in FEATURES})
+
+
+def _segmented(transacciones: DataFrame, k: int, seed: int) -> tuple[DataFrame, DataFrame]:
+    """Sums per client and energy type, and clients with features and segment; both checkpointed."""
     from pyspark.ml.clustering import KMeans
-    from pyspark.ml.feature import StandardScaler, VectorAssembler
-
-    feats = client_features(transacciones, clientes)
-    cols = {
-        "f_volume": F.log1p(F.greatest(F.col("kwh"), F.lit(0.0))),
-        "f_frequency": F.log1p(F.col("sales").cast("double")),
-        "f_days": F.col("active_days").cast("double"),
-        "f_price": F.col("avg_price"),
-    }
-    for i, e in enumerate(energies):
-        cols[f"f_mix_{i}"] = F.coalesce(F.col("energy_mix")[e], F.lit(0.0))
-    table = feats.withColumns(cols)
-    names = list(cols)
-    pipeline = Pipeline(stages=[
-        VectorAssembler(inputCols=names, outputCol="_raw"),
-        StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True),
-        KMeans(featuresCol="_features", predictionCol="_segment", k=k, seed=seed),
-    ])
-    model = pipeline.fit(table)
-    return model.transform(table).select(
-        "nombre_entidad", F.col("_segment").cast("int").alias("segment"), "sales", "active_days",
-        "kwh", "avg_price", "billed")
+    from pyspark.ml.feature import VectorAssembler
+
+    checkpoint_root(transacciones.sparkSession)
+    per_energy = client_energy(transacciones).checkpoint()
+    clients = client_features(per_energy)
+    if clients.isEmpty():
+        return per_energy, clients.withColumn("segment", F.lit(1))
+    table = VectorAssembler(inputCols=list(FEATURES), outputCol="_features").transform(clients).checkpoint()
+    model = KMeans(featuresCol="_features", predictionCol="_cluster", k=k, seed=seed, maxIter=200, tol=1e-6).fit(table)
+    found = model.transform(table).drop("_features").checkpoint()
+    # There are at most k clusters; they are numbered by falling volume.
+    order = found.groupBy("_cluster").agg(F.sum("kwh").alias("kwh")).orderBy(F.desc("kwh"), "_cluster").collect()
+    number = F.create_map(*(F.lit(x) for i, r in enumerate(order) for x in (r["_cluster"], i + 1)))
+    return per_energy, found.withColumn("segment", number[F.col("_cluster")]).drop("_cluster")
+
+
+def client_segments(transacciones: DataFrame, k: int = 5, seed: int = 7) -> DataFrame:
+    """Cluster clients into at most ``k`` segments by volume, frequency, price and energy mix.
+
+    Spark ML's distributed k-means on :func:`client_features`.  Segment 1 sells the most kWh.
+    """
+    return _segmented(transacciones, k, seed)[1].select(
+        "nombre_entidad", "segment", "sales", "kwh", "avg_price", "billed", *FEATURES)
+
+
+def client_segments_profile(transacciones: DataFrame, k: int = 5, seed: int = 7) -> DataFrame:
+    """Each segment's clients, kWh, average price, main energy type and centre."""
+    per_energy, clients = _segmented(transacciones, k, seed)
+    totals = clients.groupBy("segment").agg(
+        F.count(F.lit(1)).alias("clients"), F.sum("kwh").alias("kwh"), (F.sum("billed") / F.sum("kwh")).alias("avg_price"),
+        F.array(*(F.avg(c) for c in FEATURES)).alias("centre"))
+    main = (per_energy.join(clients.select("nombre_entidad", "segment"), "nombre_entidad")
+            .groupBy("segment", "tipo_energia").agg(F.sum("kwh").alias("kwh"))
+            .groupBy("segment").agg(F.max_by("tipo_energia", "kwh").alias("main_energy")))
+    return totals.join(main, "segment").select("segment", "clients", "kwh", "avg_price", "main_energy", "centre")
 
 
 # Reference SQL for the regression, over the raw tables.

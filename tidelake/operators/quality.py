@@ -42,13 +42,19 @@ def duplicate_rows_in_load(transacciones: DataFrame) -> DataFrame:
 
 
 def resent_transactions(transacciones: DataFrame) -> DataFrame:
-    """Identical raw export rows found under two or more load days."""
-    return (transacciones.groupBy(*RAW_TRANSACTION_COLUMNS).agg(
-        F.min("load_date").alias("first_load"),
-        F.max("load_date").alias("last_load"),
-        F.count_distinct("load_date").cast("int").alias("loads"),
-        F.count(F.lit(1)).alias("rows"))
-        .where(F.col("loads") >= 2))
+    """Identical raw export rows found under two or more load days.
+
+    Rows are shuffled once, by their values; both groupings work on that.
+    Days are numbers while they are compared.
+    """
+    day = F.unix_date(F.col("load_date").cast("date")).alias("_day")
+    per_day = (transacciones.select(*RAW_TRANSACTION_COLUMNS, day).repartition(*RAW_TRANSACTION_COLUMNS)
+               .groupBy(*RAW_TRANSACTION_COLUMNS, "_day").agg(F.count(F.lit(1)).alias("_rows")))
+    found = per_day.groupBy(*RAW_TRANSACTION_COLUMNS).agg(
+        F.min("_day").alias("_first"), F.max("_day").alias("_last"),
+        F.count(F.lit(1)).cast("int").alias("loads"), F.sum("_rows").alias("rows")).where(F.col("loads") >= 2)
+    first, last = (F.date_from_unix_date(c).cast("string") for c in ("_first", "_last"))
+    return found.select(*RAW_TRANSACTION_COLUMNS, first.alias("first_load"), last.alias("last_load"), "loads", "rows")
 
 
 def _unmatched(rows: DataFrame, names: DataFrame, count_name: str) -> DataFrame:
@@ -132,6 +138,37 @@ def distinct_transactions(staged: DataFrame) -> DataFrame:
     return staged.select(*cols).dropDuplicates()
 
 
+def daily_volume_anomalies(transacciones: DataFrame, factor: int = 3, least_median: int = 5) -> DataFrame:
+    """Load days on which a name's row count departs from its usual level.
+
+    The usual level is the median count of the seven load days before, zeros
+    included.  A day is reported if that is at least ``least_median`` and the
+    day's count is above ``factor`` times it or below that part of it, so a
+    name that falls silent is reported too.  Each name's counts are one array
+    over the load days, whose number grows only with the calendar.
+    """
+    days = [r[0] for r in transacciones.select("load_date").where("load_date is not null").distinct()
+            .orderBy("load_date").collect()]
+    if len(days) < 8:
+        days = days[:0]
+    place = F.array_position(F.lit(days).cast("array<string>"), F.col("load_date")).cast("int") - 1
+    per_day = transacciones.where("nombre_entidad is not null and load_date is not null").groupBy(
+        "nombre_entidad", "load_date").agg(F.count(F.lit(1)).alias("rows"))
+    by_place = per_day.groupBy("nombre_entidad").agg(
+        F.map_from_entries(F.collect_list(F.struct(place.alias("place"), "rows"))).alias("rows"),
+        F.max("rows").alias("_most")).where(F.col("_most") >= least_median)
+    if not days:
+        by_place = by_place.where(F.lit(False))
+    dense = by_place.select("nombre_entidad", F.transform(
+        F.sequence(F.lit(0), F.lit(max(0, len(days) - 1))), lambda i: F.coalesce(F.col("rows")[i], F.lit(0))).alias("counts"))
+    judged = dense.select("nombre_entidad", F.inline(F.transform(
+        F.sequence(F.lit(7), F.lit(max(7, len(days) - 1))), lambda i: F.struct(
+            F.get(F.lit(days).cast("array<string>"), i).alias("load_date"), F.get("counts", i).alias("transactions"),
+            F.get(F.sort_array(F.slice("counts", i - 6, 7)), F.lit(3)).alias("trailing_median")))))
+    now, usual = F.col("transactions"), F.col("trailing_median")
+    return judged.where((usual >= least_median) & ((now > factor * usual) | (factor * now < usual)))
+
+
 def heavy_entities(transacciones: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Entity names carrying at least ``min_share`` of all transaction rows.
 
@@ -217,3 +254,13 @@ SALES_WITHOUT_PRICE_SQL = f"""WITH t AS ({_T})
 SELECT load_date, nombre_entidad, count(*) AS sales, sum(CAST(cantidad_comprada AS DOUBLE)) AS kwh
 FROM t WHERE tipo_transaccion = 'venta' AND cantidad_comprada IS NOT NULL AND precio IS NULL
 GROUP BY load_date, nombre_entidad"""
+DAILY_VOLUME_ANOMALIES_SQL = """WITH d AS (SELECT load_date, row_number() OVER (ORDER BY load_date) AS i
+           FROM (SELECT DISTINCT load_date FROM transacciones WHERE load_date IS NOT NULL)),
+n AS (SELECT DISTINCT nombre_entidad FROM transacciones WHERE nombre_entidad IS NOT NULL),
+c AS (SELECT nombre_entidad, load_date, count(*) AS c FROM transacciones GROUP BY ALL),
+g AS (SELECT n.nombre_entidad, d.load_date, d.i, coalesce(c.c, 0) AS transactions
+      FROM n CROSS JOIN d LEFT JOIN c ON c.nombre_entidad = n.nombre_entidad AND c.load_date = d.load_date),
+m AS (SELECT *, CAST(median(transactions) OVER (PARTITION BY nombre_entidad ORDER BY i
+                                                ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) AS BIGINT) AS trailing_median FROM g)
+SELECT nombre_entidad, load_date, transactions, trailing_median FROM m
+WHERE i > 7 AND trailing_median >= 5 AND (transactions > 3 * trailing_median OR 3 * transactions < trailing_median)"""

@@ -172,13 +172,18 @@ def missing_load_days(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_bad_measures(spark: SparkSession, root: str) -> DataFrame:
-    """Bad-measure rows, written to a quarantine folder per load day and read back from it."""
+    """Bad-measure rows, written to a quarantine folder per load day while all rows are staged, and read back."""
+    from tidelake.functions.rules import standardize
     from tidelake.plans.staging import read_quarantine, write_quarantine
     from tidelake.session import work_folder
+    from tidelake.sources.staged import replace_load_partitions
 
     folder = work_folder(spark, "quarantine")
-    write_quarantine(read_table(spark, root, "transacciones"), folder)
-    return read_quarantine(spark, folder)
+    rows = read_table(spark, root, "transacciones")
+    days = [r[0] for r in rows.select("load_date").distinct().collect()]
+    write_quarantine(rows, f"{folder}/quarantine", days)
+    replace_load_partitions(standardize(rows), f"{folder}/staged/transacciones", days, count_rows=False)
+    return read_quarantine(spark, f"{folder}/quarantine")
 
 
 def distinct_transactions(spark: SparkSession, root: str) -> DataFrame:
@@ -193,6 +198,10 @@ def heavy_entities(spark: SparkSession, root: str) -> DataFrame:
     return qa.heavy_entities(read_table(spark, root, "transacciones"))
 
 
+def daily_volume_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    return qa.daily_volume_anomalies(read_table(spark, root, "transacciones"))
+
+
 # Client and supplier master data.
 def latest_clients(spark: SparkSession, root: str) -> DataFrame:
     return cl.latest_clients(_cl(spark, root))
@@ -232,7 +241,11 @@ def volume_price_regression(spark: SparkSession, root: str) -> DataFrame:
 
 
 def client_segments(spark: SparkSession, root: str) -> DataFrame:
-    return md.client_segments(_tx(spark, root), _cl(spark, root))
+    return md.client_segments(_tx(spark, root))
+
+
+def client_segments_profile(spark: SparkSession, root: str) -> DataFrame:
+    return md.client_segments_profile(_tx(spark, root))
 
 
 # Inbox listings.
