@@ -129,16 +129,6 @@ def test_regression_matches_numpy(spark):
     assert ("compra", "eolica") not in got
 
 
-def test_client_segments_cover_every_matched_client(spark):
-    df = _prices(spark).withColumn("cantidad_comprada", F.col("cantidad_comprada") * 10)
-    clients = spark.createDataFrame([(f"cliente {i}",) for i in range(0, 3000, 2)], "nombre string")
-    seg = client_segments(df, clients, k=4)
-    matched = df.where("tipo_transaccion = 'venta'").join(
-        clients, df.nombre_entidad == clients.nombre, "left_semi").select("nombre_entidad").distinct().count()
-    assert seg.count() == matched
-    assert {r[0] for r in seg.select("segment").distinct().collect()} <= {0, 1, 2, 3}
-
-
 def test_client_segments_recover_separated_groups(spark):
     # Made-up buyers in three clearly different behaviours: small households on
     # solar, mid-size firms on wind, industrial buyers on hydro.
@@ -156,8 +146,7 @@ def test_client_segments_recover_separated_groups(spark):
     tx = spark.createDataFrame(rows, "tipo_transaccion string, nombre_entidad string, cantidad_comprada string, "
                                      "precio string, tipo_energia string, load_date string")
     from tidelake.functions.rules import standardize
-    clients = spark.createDataFrame([(n,) for n in truth], "nombre string")
-    seg = {r["nombre_entidad"]: r["segment"] for r in client_segments(standardize(tx), clients, k=3).collect()}
+    seg = {r["nombre_entidad"]: r["segment"] for r in client_segments(standardize(tx), k=3).collect()}
     assert set(seg) == set(truth)
     for kind in profiles:
         assert len({seg[n] for n, k in truth.items() if k == kind}) == 1

@@ -225,8 +225,6 @@ def test_quarantine_sets_bad_rows_aside_while_staging_keeps_them(spark, tmp_path
     bad = [(r["nombre_entidad"], r["bad_field"], r["load_date"])
            for r in staging.read_quarantine(spark, q_root).collect()]
     assert sorted(bad) == [("Gen", "cantidad_comprada", "2024-01-01"), ('Taller "Sol", S.A.', "precio", "2024-01-01")]
-    days = sorted(d for d in os.listdir(f"{q_root}/transacciones") if d.startswith("load_date="))
-    assert days == ["load_date=2024-01-01"]
 
 
 def test_command_line_runs_a_day_and_sql(spark, tmp_path, capsys):

@@ -45,6 +45,7 @@ CASES = {
     "missing_load_days": qa.MISSING_LOAD_DAYS_SQL,
     "quarantine_bad_measures": qa.QUARANTINE_BAD_MEASURES_SQL,
     "distinct_transactions": qa.DISTINCT_TRANSACTIONS_SQL,
+    "daily_volume_anomalies": qa.DAILY_VOLUME_ANOMALIES_SQL,
     "heavy_entities": qa.HEAVY_ENTITIES_SQL,
     "sales_without_price": qa.SALES_WITHOUT_PRICE_SQL,
     "latest_clients": cl.LATEST_CLIENTS_SQL,

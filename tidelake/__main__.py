@@ -7,8 +7,11 @@ Commands:
 * ``backfill --raw DIR --staged DIR --progress DIR`` - stage every raw load,
   resumably.
 * ``register --staged DIR --database NAME`` - register the staged tables.
+* ``land --inbox DIR --raw DIR --load-date YYYY-MM-DD`` - land one day's exports,
+  with ``--branch NAME`` beside those of other branches.
+* ``stage --raw DIR --staged DIR --load-date YYYY-MM-DD`` - stage one landed day.
 * ``sql --database NAME --query TEXT`` - run SQL against registered tables
-  and print the first rows.
+  and print the first rows, or with ``--output DIR`` save the complete result.
 
 Uses the active session's master (``spark-submit``) or a local one.
 """
@@ -51,6 +54,13 @@ def main(argv: list[str] | None = None) -> None:
     sql.add_argument("--database", required=True)
     sql.add_argument("--query", required=True)
     sql.add_argument("--rows", type=int, default=20)
+    sql.add_argument("--output")
+    land = sub.add_parser("land")
+    stage = sub.add_parser("stage")
+    land.add_argument("--branch")
+    for command, folders in ((land, ("--inbox", "--raw")), (stage, ("--raw", "--staged"))):
+        for name in (*folders, "--load-date"):
+            command.add_argument(name, required=True)
     args = parser.parse_args(argv)
 
     spark = _session()
@@ -69,8 +79,21 @@ def main(argv: list[str] | None = None) -> None:
         print(json.dumps(register_tables(spark, args.database, args.staged)))
     elif args.command == "sql":
         from tidelake.sources.catalog import run_sql
+        from tidelake.sources.results import save_sql_result
 
+        if args.output:
+            print(json.dumps({"path": save_sql_result(spark, args.database, args.query, args.output)}))
+            return
         run_sql(spark, args.database, args.query).show(args.rows, truncate=False)
+    elif args.command == "land":
+        from tidelake.sources.inbox import land_exports
+
+        landed = land_exports(spark, args.inbox, args.load_date, args.raw, branch=args.branch)
+        print(json.dumps({item["entity"]: item["file_name"] for item in landed}))
+    elif args.command == "stage":
+        from tidelake.plans.staging import stage_entities
+
+        print(json.dumps(stage_entities(spark, args.raw, args.staged, args.load_date, skip_missing=True)))
 
 
 if __name__ == "__main__":

@@ -12,12 +12,13 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelake.functions.rules import DEFAULT_RULES, ENTITY_COLUMNS, Rule, bad_measure, standardize, validate_load_date
 from tidelake.operators.quality import quarantine_bad_measures
-from tidelake.sources.inbox import CSV_OPTIONS, is_header_mismatch, text_schema
+from tidelake.sources.inbox import BRANCH_LEVEL, CSV_OPTIONS, is_header_mismatch, text_schema
 from tidelake.sources.raw import raw_day_path
 from tidelake.session import in_parallel
 from tidelake.sources.staged import DEFAULT_COMPRESSION, replace_load_partitions, staged_path
@@ -26,9 +27,14 @@ ENTITIES = ("clientes", "proveedores", "transacciones")
 
 
 def raw_load_days(spark: SparkSession, raw_root: str, entity: str) -> list[str]:
-    """The load days with a raw folder for ``entity``, in order (file listing only)."""
-    listing = (spark.read.format("binaryFile").load(f"{raw_root}/{entity}")
-               .select(F.col("load_date").cast("string").alias("load_date")).distinct())
+    """The load days with a raw folder for ``entity``, in order (file listing only); none if it never landed."""
+    try:
+        files = spark.read.format("binaryFile").load(f"{raw_root}/{entity}")
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return []
+        raise
+    listing = files.select(F.col("load_date").cast("string").alias("load_date")).distinct()
     return sorted(r["load_date"] for r in listing.collect())
 
 
@@ -58,7 +64,8 @@ def raw_loads(spark: SparkSession, raw_root: str, entity: str, load_dates: Seque
                            F.col("load_date").cast("string").alias("load_date"))
 
     def header_of(day: str) -> list[str]:
-        return spark.read.options(**CSV_OPTIONS).csv(raw_day_path(raw_root, entity, day)).columns
+        columns = spark.read.options(**CSV_OPTIONS).csv(raw_day_path(raw_root, entity, day)).columns
+        return [c for c in columns if c != BRANCH_LEVEL]
 
     if checked:
         return read(load_dates, header_of(load_dates[0]))
@@ -77,27 +84,27 @@ def staged_loads(spark: SparkSession, raw_root: str, entity: str, load_dates: Se
     return df.select(*[F.col(f"`{c}`") for c in df.columns if c != "load_date"], "load_date")
 
 
-def write_quarantine(raw: DataFrame, quarantine_root: str, entity: str = "transacciones") -> None:
+def write_quarantine(raw: DataFrame, quarantine_root: str, load_dates: Sequence[str],
+                     entity: str = "transacciones") -> None:
     """Write the rows with a present but non-numeric measure to ``<quarantine_root>/<entity>/load_date=<day>/``.
 
-    Each load day in ``raw`` is replaced, so rerunning a day does not repeat
-    its quarantined rows.  A day without bad rows keeps no folder.
+    Each of ``load_dates`` is replaced, and emptied if it has no bad rows, so
+    after a corrected load none of the old ones remain.
     """
-    (quarantine_bad_measures(raw).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("load_date").parquet(f"{quarantine_root}/{entity}"))
+    replace_load_partitions(quarantine_bad_measures(raw), f"{quarantine_root}/{entity}", load_dates, count_rows=False)
 
 
 def read_quarantine(spark: SparkSession, quarantine_root: str, entity: str = "transacciones") -> DataFrame:
-    cols = ["tipo_transaccion", "nombre_entidad", "cantidad_comprada", "precio", "tipo_energia"]
-    df = spark.read.parquet(f"{quarantine_root}/{entity}")
-    return df.select(*cols, F.col("load_date").cast("string").alias("load_date"), "bad_field")
+    """The quarantined rows of all load days, possibly none."""
+    columns = [*ENTITY_COLUMNS["transacciones"], "load_date", "bad_field"]
+    return spark.read.schema(text_schema(columns)).parquet(f"{quarantine_root}/{entity}").select(*columns)
 
 
 def stage_loads(spark: SparkSession, raw_root: str, staged_root: str, entity: str, load_dates: Sequence[str],
                 rules: Mapping[str, Rule] = DEFAULT_RULES, compression: str = DEFAULT_COMPRESSION,
                 single_file: bool = False, quarantine_root: str | None = None,
-                count_rows: bool = True) -> dict[str, int | None]:
-    """Stage the given raw loads of one entity and publish their days.
+                count_rows: bool = True, target: str | None = None) -> dict[str, int | None]:
+    """Stage the given raw loads of one entity and publish their days in ``target``, by default its staged folder.
 
     Returns the staged row count per day.  A missing raw load raises before
     anything is written.  With ``quarantine_root``, transaction rows with a
@@ -110,9 +117,9 @@ def stage_loads(spark: SparkSession, raw_root: str, staged_root: str, entity: st
     for checked in (True, False):
         try:
             if quarantine_root is not None and entity == "transacciones":
-                write_quarantine(raw_loads(spark, raw_root, entity, days, checked), quarantine_root, entity)
+                write_quarantine(raw_loads(spark, raw_root, entity, days, checked), quarantine_root, days, entity)
             df = staged_loads(spark, raw_root, entity, days, rules, checked)
-            return replace_load_partitions(df, staged_path(staged_root, entity), days, compression, single_file,
+            return replace_load_partitions(df, target or staged_path(staged_root, entity), days, compression, single_file,
                                            count_rows=count_rows)
         except Exception as exc:
             if not checked or not is_header_mismatch(exc):
@@ -202,16 +209,26 @@ def backfill(spark: SparkSession, raw_root: str, staged_root: str, progress_root
 def _reconcile_entity(spark: SparkSession, raw_root: str, staged_root: str, entity: str,
                       days: Sequence[str], checked: bool) -> list:
     raw = raw_loads(spark, raw_root, entity, days, checked)
-    lost = F.lit(False)
+    staged = spark.read.option("mergeSchema", True).parquet(staged_path(staged_root, entity))
+    columns = [c for c in raw.columns if c != "load_date"]
+    not_a_number = F.lit(False)
     for c in ("cantidad_comprada", "precio"):
-        if c in raw.columns:
-            lost = lost | F.coalesce(bad_measure(F.col(c)), F.lit(False))
-    raw_counts = raw.groupBy("load_date").agg(F.count(F.lit(1)).alias("raw_rows"), F.count_if(lost).alias("new_nulls"))
-    staged = staged_row_counts(spark, staged_root, entity).withColumnRenamed("rows", "staged_rows")
-    out = raw_counts.join(staged, "load_date", "left").select(
+        if c in columns:
+            not_a_number = not_a_number | F.coalesce(bad_measure(F.col(c)), F.lit(False))
+
+    def values(rows: DataFrame, side: str, *more: Column) -> DataFrame:
+        return rows.groupBy(F.col("load_date").cast("string").alias("load_date")).agg(
+            F.count(F.lit(1)).alias(f"{side}_rows"), *more,
+            *(F.count(F.col(f"`{c}`") if c in rows.columns else F.lit(None)).alias(f"{side}_{i}")
+              for i, c in enumerate(columns)))
+
+    both = values(raw, "raw", F.count_if(not_a_number).alias("bad")).join(values(staged, "staged"), "load_date", "left")
+    # Rows with a measure that is no number, or more if a column lost more values than these explain.
+    lost = [F.col(f"raw_{i}") - F.coalesce(f"staged_{i}", F.lit(0)) for i in range(len(columns))]
+    return both.select(
         F.lit(entity).alias("entity"), "load_date", "raw_rows",
-        F.coalesce("staged_rows", F.lit(0)).cast("bigint").alias("staged_rows"), "new_nulls")
-    return out.collect()
+        F.coalesce("staged_rows", F.lit(0)).cast("bigint").alias("staged_rows"),
+        F.greatest("bad", *lost).cast("bigint").alias("new_nulls")).collect()
 
 
 def reconcile_raw_staged(spark: SparkSession, raw_root: str, staged_root: str,
@@ -219,8 +236,9 @@ def reconcile_raw_staged(spark: SparkSession, raw_root: str, staged_root: str,
     """Per entity and raw load day: raw rows, staged rows, and values staging nulled.
 
     ``new_nulls`` counts rows where a value present in the raw load is null
-    after staging; only the measures can lose values (text that is not a
-    number), so it is 0 for entities without measures.  Raises when a day's
+    after staging.  Both zones are read: rows whose measures are not numbers
+    are expected, and a column that holds fewer values than these explain
+    raises the count to what it lost.  Raises when a day's
     raw and staged counts differ.  The result has one row per entity and day,
     so it is small enough to check on the driver.
     """

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 from collections.abc import Callable
@@ -85,14 +84,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def work_folder(spark: SparkSession, name: str) -> str:
-    """A new, unique folder below the checkpoint root for one job run."""
-    base = checkpoint_root(spark)
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    path = f"{base}/tidelake-work/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    """The path of a new folder below the checkpoint root for one job run; Spark makes it when it writes there."""
+    return f"{checkpoint_root(spark)}/tidelake-work/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def in_parallel(tasks: dict[str, Callable[[], object]], workers: int = 4) -> dict[str, object]:

@@ -8,6 +8,8 @@ first dot, case kept.  Only files directly in an inbox folder count.
 
 from __future__ import annotations
 
+import datetime as dt
+import re
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
 
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidelake.functions.rules import validate_load_date
-from tidelake.session import in_parallel
+from tidelake.session import in_parallel, work_folder
 
 # The keywords that make a CSV file an export, one per entity.
 ENTITY_KEYWORDS = ("clientes", "proveedores", "transacciones")
@@ -102,22 +104,36 @@ def inbox_day_summary(routed: DataFrame, entities: Iterable[str] = ENTITY_KEYWOR
                       *flags.keys(), missing.cast("int").alias("missing"))
 
 
+LISTING_SCHEMA = "path string, file_name string, size_bytes bigint, modified_at timestamp"
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    """A path and its file system, which may be any that Spark reads."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found, found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def list_inbox(spark: SparkSession, inbox_dir: str | Sequence[str]) -> DataFrame:
     """The files directly in one or more inbox folders: ``path, file_name, size_bytes, modified_at``.
 
-    Uses Spark's file listing (file contents are not read).  Like every Spark
-    file source it skips empty files and names starting with ``_`` or ``.``;
-    neither can be a valid export, which always has a header line.
+    Lists every file, also empty ones and names that begin with ``_`` or
+    ``.``, which Spark's own readers skip.  ``path`` is complete, whatever
+    form the folder was given in; file contents are not read.
     """
-    listed = (spark.read.format("binaryFile").load(inbox_dir)
-              .select("path", F.col("length").alias("size_bytes"), F.col("modificationTime").alias("modified_at")))
-    return listed.withColumn("file_name", F.substring_index("path", "/", -1))
+    rows = []
+    for folder in [inbox_dir] if isinstance(inbox_dir, str) else inbox_dir:
+        path, files = _hadoop_path(spark, folder)
+        for found in files.listStatus(path):
+            if found.isFile():
+                modified = dt.datetime.fromtimestamp(found.getModificationTime() / 1000, dt.timezone.utc)
+                rows.append((found.getPath().toString(), found.getPath().getName(), found.getLen(), modified))
+    return spark.createDataFrame(rows, LISTING_SCHEMA)
 
 
 def route_inbox(spark: SparkSession, inbox_dir: str | Sequence[str], keywords: Iterable[str] = ENTITY_KEYWORDS) -> DataFrame:
-    """Route the files directly in one inbox folder: ``path, file_name, entity, accepted``."""
+    """Route the files directly in an inbox folder: ``path, file_name, size_bytes, entity, accepted``."""
     files = list_inbox(spark, inbox_dir)
-    return files.select("path", "file_name", export_entity(F.col("file_name")).alias("entity"),
+    return files.select("path", "file_name", "size_bytes", export_entity(F.col("file_name")).alias("entity"),
                         is_accepted_export(F.col("file_name"), keywords).alias("accepted"))
 
 
@@ -134,27 +150,41 @@ def is_header_mismatch(exc: BaseException) -> bool:
     return any(m in text for m in HEADER_MISMATCH_MESSAGES)
 
 
-def _norm_dir(path: str) -> str:
-    path = path.rstrip("/")
-    if path.startswith("file:"):
-        path = "/" + path[len("file:"):].lstrip("/")
-    return path
+# Characters that Spark's readers take as a pattern in a path.
+_PATTERN = re.compile(r"[\\{}\[\]*?]")
+
+
+def _readable(spark: SparkSession, items: list[dict]) -> list[dict]:
+    """Give files that Spark's readers would hide or misread a plain name, as copies in a work folder."""
+    folder = None
+    for n, item in enumerate(items):
+        if item["file_name"][0] in "_." or _PATTERN.search(item["file_name"]):
+            folder = folder or work_folder(spark, "landing")
+            source, source_files = _hadoop_path(spark, item["path"])
+            target, target_files = _hadoop_path(spark, f"{folder}/{n}.csv")
+            spark._jvm.org.apache.hadoop.fs.FileUtil.copy(
+                source_files, source, target_files, target, False, spark.sparkContext._jsc.hadoopConfiguration())
+            item["path"] = target_files.makeQualified(target).toString()
+    return items
 
 
 def plan_landing(spark: SparkSession, inboxes: Mapping[str, str],
                  keywords: Iterable[str] = ENTITY_KEYWORDS) -> list[dict]:
     """Accepted files of the given inboxes (``{load_date: inbox_dir}``), one per entity each.
 
-    One listing job covers every inbox.  Raises :class:`LandingConflict` when
-    an inbox holds two accepted files for one entity.  The manifest (a few
-    files per inbox) is brought to the driver to plan the reads.
+    Raises :class:`LandingConflict` when an inbox holds two accepted files for
+    one entity, empty files included.  An empty file has no header and is no
+    load, so it is not landed.  The manifest has a few files per inbox.
     """
-    days = {_norm_dir(d): validate_load_date(day) for day, d in inboxes.items()}
+    days = {}
+    for day, folder in inboxes.items():
+        path, files = _hadoop_path(spark, folder)
+        days[files.makeQualified(path).toString()] = validate_load_date(day)
     routed = route_inbox(spark, list(inboxes.values()), keywords)
     rows = []
     for r in routed.where(F.col("accepted")).collect():
         item = r.asDict()
-        item["load_date"] = days[_norm_dir(item["path"].rsplit("/", 1)[0])]
+        item["load_date"] = days[item["path"].rsplit("/", 1)[0]]
         rows.append(item)
     seen: dict[tuple, list[str]] = {}
     for r in rows:
@@ -162,7 +192,7 @@ def plan_landing(spark: SparkSession, inboxes: Mapping[str, str],
     clashes = {k: sorted(v) for k, v in seen.items() if len(v) > 1}
     if clashes:
         raise LandingConflict(f"several accepted files map to one entity: {clashes}")
-    return sorted(rows, key=lambda r: (r["entity"], r["load_date"]))
+    return _readable(spark, sorted((r for r in rows if r["size_bytes"]), key=lambda r: (r["entity"], r["load_date"])))
 
 
 def read_export_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -195,35 +225,53 @@ def write_raw_day(df: DataFrame, raw_root: str, entity: str, load_date: str) ->
     write_raw_days(df.withColumn("load_date", F.lit(day)), raw_root, entity, [day])
 
 
-def write_raw_days(df: DataFrame, raw_root: str, entity: str, days: Sequence[str]) -> dict[str, bool]:
+#: The folder level, below a load day, that keeps apart what several branches sent for that day.
+BRANCH_LEVEL = "inbox_branch"
+
+
+def write_raw_days(df: DataFrame, raw_root: str, entity: str, days: Sequence[str],
+                   branch: str | None = None) -> dict[str, bool]:
     """Write rows carrying ``load_date`` into their raw days; days without rows get a header-only file.
 
+    With ``branch`` only that branch's part of each day is replaced.
+
     Returns, per day, whether it had rows.  Only the set of days seen is
     observed during the write, never a per-day counter per row.
     """
     obs = Observation(f"landed_{entity}_{uuid.uuid4().hex[:8]}")
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"), F.collect_set("load_date").alias("days"))
-    (observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("load_date")
-     .options(**CSV_OPTIONS).csv(f"{raw_root}/{entity}"))
+    if branch is not None:
+        observed = observed.withColumn(BRANCH_LEVEL, F.lit(branch))
+    (observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("load_date", *([BRANCH_LEVEL] if branch is not None else [])).options(**CSV_OPTIONS)
+     .csv(f"{raw_root}/{entity}"))
     seen = set(obs.get["days"] or [])
     for d in days:
         if d not in seen:
             (df.where(F.lit(False)).drop("load_date").coalesce(1).write.mode("overwrite")
-             .options(**CSV_OPTIONS).csv(f"{raw_root}/{entity}/load_date={d}"))
+             .options(**CSV_OPTIONS).csv(f"{raw_root}/{entity}/load_date={d}"
+                                         + (f"/{BRANCH_LEVEL}={branch}" if branch is not None else "")))
     return {d: d in seen for d in days}
 
 
-def normalize_path(c: Column) -> Column:
-    """File URIs written as plain absolute paths ('file:///x' and 'file:/x' become '/x')."""
-    return F.regexp_replace(c, r"^file:/+", "/")
+def _file_uri(path: Column) -> Column:
+    """File URIs in one form: ``file:///x`` and ``file:/x`` are the same file."""
+    return F.regexp_replace(path, r"^file:/+", "file:/")
 
 
 def _with_load_day(rows: DataFrame, items: list[dict]) -> DataFrame:
     """Tag each row with the load day of the file it came from; an unplanned file fails the job."""
-    day_of = F.create_map(*[x for it in items for x in (F.lit(_norm_dir(it["path"])), F.lit(it["load_date"]))])
-    path = normalize_path(F.col("_metadata.file_path"))
-    missing = F.raise_error(F.concat(F.lit("file is not in the landing plan: "), path))
-    return rows.withColumn("load_date", F.coalesce(day_of[path], missing.cast("string")))
+    spark = rows.sparkSession
+    if len({it["load_date"] for it in items}) == 1:
+        return rows.withColumn("load_date", F.lit(items[0]["load_date"]))
+    # Spelled by the same code as the path that Spark reports for a row.
+    uris = [(spark._jvm.org.apache.hadoop.fs.Path(it["path"]).toUri().toString(), it["load_date"]) for it in items]
+    days = spark.createDataFrame(uris, "_file string, _day string").withColumn("_file", _file_uri(F.col("_file")))
+    read = rows.select("*", _file_uri(F.col("_metadata.file_path")).alias("_from"))
+    missing = F.raise_error(F.concat(F.lit("file is not in the landing plan: "), F.col("_from")))
+    # One short row per landed file.
+    return read.join(F.broadcast(days), F.col("_from") == F.col("_file"), "left").select(
+        *[F.col(f"`{c}`") for c in rows.columns], F.coalesce("_day", missing.cast("string")).alias("load_date"))
 
 
 def land_entity_files(spark: SparkSession, items: list[dict], raw_root: str, entity: str) -> None:
@@ -231,11 +279,11 @@ def land_entity_files(spark: SparkSession, items: list[dict], raw_root: str, ent
     _land_entity(spark, items, raw_root, entity)
 
 
-def _land_entity(spark: SparkSession, items: list[dict], raw_root: str, entity: str) -> None:
+def _land_entity(spark: SparkSession, items: list[dict], raw_root: str, entity: str, branch: str | None = None) -> None:
     columns = read_export_csv(spark, items[0]["path"]).columns
     rows = _with_load_day(read_checked_csv(spark, [it["path"] for it in items], columns), items)
     try:
-        write_raw_days(rows, raw_root, entity, [it["load_date"] for it in items])
+        write_raw_days(rows, raw_root, entity, [it["load_date"] for it in items], branch)
     except Exception as exc:
         if not is_header_mismatch(exc):
             raise
@@ -245,13 +293,18 @@ def _land_entity(spark: SparkSession, items: list[dict], raw_root: str, entity:
             groups.setdefault(tuple(read_export_csv(spark, it["path"]).columns), []).append(it)
         for header, members in groups.items():
             part = _with_load_day(read_checked_csv(spark, [it["path"] for it in members], list(header)), members)
-            write_raw_days(part, raw_root, entity, [it["load_date"] for it in members])
+            write_raw_days(part, raw_root, entity, [it["load_date"] for it in members], branch)
 
 
 def land_exports_many(spark: SparkSession, inboxes: Mapping[str, str], raw_root: str,
-                      keywords: Iterable[str] = ENTITY_KEYWORDS) -> list[dict]:
+                      keywords: Iterable[str] = ENTITY_KEYWORDS, branch: str | None = None) -> list[dict]:
     """Land the accepted exports of several inboxes (``{load_date: inbox_dir}``).
 
+    Where several branches send exports for the same days, name the ``branch``
+    whose inboxes these are.  Each branch then has its own part of a load day,
+    and landing one again leaves the others' rows alone.  An entity is landed
+    either always or never with branches.
+
     All files of one entity are read and written by one Spark job: their
     headers are checked against the first file's, and if any differs, the
     files are grouped by header and each group is landed by its own job, so
@@ -261,13 +314,15 @@ def land_exports_many(spark: SparkSession, inboxes: Mapping[str, str], raw_root:
     by_entity: dict[str, list[dict]] = {}
     for item in plan:
         by_entity.setdefault(item["entity"], []).append(item)
-    in_parallel({e: (lambda e=e, items=items: _land_entity(spark, items, raw_root, e))
+    if branch is not None and not re.fullmatch(r"[\w-]+", branch):
+        raise ValueError(f"a branch is named by letters, digits, _ and -, not {branch!r}")
+    in_parallel({e: (lambda e=e, items=items: _land_entity(spark, items, raw_root, e, branch))
                  for e, items in by_entity.items()})
     return plan
 
 
 def land_exports(spark: SparkSession, inbox_dir: str, load_date: str, raw_root: str,
-                 keywords: Iterable[str] = ENTITY_KEYWORDS) -> list[dict]:
+                 keywords: Iterable[str] = ENTITY_KEYWORDS, branch: str | None = None) -> list[dict]:
     """Land every accepted export of one inbox under ``raw/<entity>/load_date=<day>/``.
 
     Values are copied unchanged (the file's own column order is kept).  Files
@@ -275,7 +330,7 @@ def land_exports(spark: SparkSession, inbox_dir: str, load_date: str, raw_root:
     mapping to one entity raise before anything is written.  Landing a day
     again replaces that day only.  Returns the manifest of landed files.
     """
-    return land_exports_many(spark, {validate_load_date(load_date): inbox_dir}, raw_root, keywords)
+    return land_exports_many(spark, {validate_load_date(load_date): inbox_dir}, raw_root, keywords, branch)
 
 
 # Reference SQL over the ``export_files`` listing.

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelake.functions.rules import ENTITY_COLUMNS, validate_load_date
-from tidelake.sources.inbox import CSV_OPTIONS
+from tidelake.sources.inbox import BRANCH_LEVEL, CSV_OPTIONS
 
 
 def raw_day_path(raw_root: str, entity: str, load_date: str) -> str:
@@ -30,6 +30,6 @@ def scan_raw_csv(spark: SparkSession, raw_root: str, entity: str, load_date: str
     df = spark.read.options(**CSV_OPTIONS).csv(raw_day_path(raw_root, entity, day))
     wanted = list(columns) if columns is not None else ENTITY_COLUMNS.get(entity, [])
     present = [c for c in wanted if c in df.columns]
-    extra = [c for c in df.columns if c not in present and c != "load_date"]
+    extra = [c for c in df.columns if c not in present and c not in ("load_date", BRANCH_LEVEL)]
     return df.select(*[F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) for c in present + extra],
                      F.lit(day).alias("load_date"))

@@ -96,7 +96,9 @@ def compact_staged_day(spark: SparkSession, staged_root: str, entity: str, load_
     the new one.  Returns the row count.
     """
     day = validate_load_date(load_date)
-    rows = read_staged(spark, staged_root, entity, day).checkpoint(eager=True)
+    # Only this day's folder, so columns that later days gained stay out of it.
+    rows = (spark.read.parquet(f"{staged_path(staged_root, entity)}/load_date={day}")
+            .withColumn("load_date", F.lit(day)).checkpoint(eager=True))
     written = replace_load_partitions(rows, staged_path(staged_root, entity), [day],
                                       compression=compression, single_file=True)
     return written[day]

@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidelake.functions.rules import DEFAULT_RULES, ENTITY_COLUMNS, Rule, bad_measure, standardize
 from tidelake.operators.trade import sales_by_client
+from tidelake.plans.staging import stage_loads
 from tidelake.sources.inbox import CSV_OPTIONS
 
 
@@ -51,16 +52,27 @@ def _run(writer, available_now: bool) -> StreamingQuery:
 def stage_new_loads(spark: SparkSession, source_dir: str, staged_dir: str, checkpoint_dir: str,
                     rules: Mapping[str, Rule] = DEFAULT_RULES, available_now: bool = True,
                     max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Stage each new raw transaction file once into Parquet partitioned by ``load_date``.
+    """Stage the load days of new raw transaction files into Parquet partitioned by ``load_date``.
+
+    The stream only notices which days have new files; each of those days is
+    then staged as a whole by the batch code, replacing what it had.  So a day
+    that is landed again is not staged twice, a later day may have more
+    columns, and a batch that runs again after a stop changes nothing.
 
     With ``available_now`` the call processes everything present and returns;
     otherwise the query keeps running and stages folders as they arrive.
-    Read the result with ``spark.read.parquet(staged_dir)``: the sink's commit
-    log hides files of unfinished batches.
     """
-    rows = standardize(raw_stream(spark, source_dir, max_files_per_trigger=max_files_per_trigger), rules)
-    writer = (rows.writeStream.format("parquet").partitionBy("load_date")
-              .option("checkpointLocation", checkpoint_dir).option("path", staged_dir).outputMode("append"))
+    raw_root, folder = source_dir.rstrip("/").rsplit("/", 1)
+    reader = spark.readStream.schema("value string, load_date string")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+
+    def restage(batch: DataFrame, batch_id: int) -> None:
+        days = sorted(r["load_date"] for r in batch.select("load_date").distinct().collect())
+        stage_loads(batch.sparkSession, raw_root, "", folder, days, rules, count_rows=False, target=staged_dir)
+
+    writer = (reader.text(source_dir).select("load_date").writeStream.foreachBatch(restage)
+              .option("checkpointLocation", checkpoint_dir))
     return _run(writer, available_now)
 
 
