@@ -32,9 +32,9 @@ BLOCK = 100_000
 #: A sequence is done when this share of it is filled.
 NEARLY_FULL = 0.995
 #: Parts of texts whose ids a Python worker remembers, twice.
-REMEMBERED = 200_000
+REMEMBERED = 100_000
 #: Characters of text that are split at once.
-GROUP_CHARS = 1 << 20
+GROUP_CHARS = 1 << 18
 #: The id that ends a document.
 END_ID = 1
 

@@ -10,7 +10,7 @@ from tidelake.session import checkpoint_root
 
 #: Bytes of text handed to a Python worker at once.  Documents differ in length
 #: by a factor of thousands, so batches are bounded by size and not only by rows.
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 4 << 20
 
 
 def bound_batches(spark: SparkSession) -> None:
