@@ -1,7 +1,7 @@
 """Finding benchmark passages in training text.
 
-Seeds are hashes of six words at fixed places within ten, so a passage still
-shares seeds after some of its words were substituted.  The benchmark's seeds
+Seeds are hashes of a few words at fixed places.  The places are chosen so that
+an overlap shares a seed whichever of its words were substituted.  The benchmark's seeds
 are joined with those of every document, and around each hit the document is
 compared with the item word by word.
 
@@ -13,6 +13,9 @@ without a shuffle, so neither side may be too large.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cache
+from itertools import combinations
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +26,8 @@ from pyspark.sql.types import ArrayType, LongType, StructType
 from tidelake.llm.staging import bound_batches
 from tidelake.llm.words import constants, word_hashes
 
-#: The word places that each kind of seed looks at.
-MASKS = ((0, 1, 3, 4, 7, 9), (0, 2, 3, 6, 8, 9), (0, 1, 4, 6, 7, 8))
+#: The word places that each kind of seed looks at.  Any 3 words of 13 can differ, and one of these still fits between.
+MASKS = ((0, 1, 2, 4, 5), (0, 1, 6, 8, 9), (0, 1, 2, 3, 7))
 #: An overlap has so many words at least, or the whole item if that is shorter ...
 OVERLAP = 13
 #: ... and this share of them is equal.
@@ -44,6 +47,17 @@ _FACTORS = constants(64, 11)
 _FILTER_BITS = 22
 
 
+@cache
+def short_masks(n: int) -> list[tuple[int, ...]]:
+    """Places of four words in an item of ``n``, so that whichever words may differ, one mask has none of them."""
+    left = [set(places) for places in combinations(range(n), n - ceil(EQUAL * n))]
+    masks = []
+    while left:
+        masks.append(max(combinations(range(n), 4), key=lambda mask: sum(places.isdisjoint(mask) for places in left)))
+        left = [places for places in left if not places.isdisjoint(masks[-1])]
+    return masks
+
+
 def _seeds(words: np.ndarray, mask: tuple[int, ...], kind: int) -> np.ndarray:
     n = max(0, len(words) - mask[-1])
     found = np.full(n, _FACTORS[-1 - kind])
@@ -72,14 +86,13 @@ class SeedIndex:
                 texts.setdefault(words.tobytes(), (item, words))
         kept = list(texts.values())
         starts = np.cumsum([0, *(len(w) for _, w in kept)])
-        # Items too short for the masks are found by all their words in a row.
-        span = max(m[-1] for m in MASKS) + 1
-        short = sorted({len(w) for _, w in kept if len(w) < span})
-        masks = [*MASKS, *(tuple(range(n)) for n in short)]
+        # Items shorter than an overlap have masks for their length.
+        short = sorted({len(w) for _, w in kept if len(w) < OVERLAP})
+        kinds = [*((OVERLAP, mask) for mask in MASKS), *((n, mask) for n in short for mask in short_masks(n))]
         seeds, places = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
         for (_, words), start in zip(kept, starts):
-            for kind, mask in enumerate(masks):
-                if kind < len(MASKS) or len(words) == len(mask):
+            for kind, (length, mask) in enumerate(kinds):
+                if length == min(len(words), OVERLAP):
                     seeds.append(_seeds(words, mask, kind))
                     places.append(start + np.arange(len(seeds[-1])))
         flat, at = np.concatenate(seeds), np.concatenate(places)
@@ -87,8 +100,8 @@ class SeedIndex:
         seen = np.zeros(1 << _FILTER_BITS, bool)
         seen[flat >> np.uint64(64 - _FILTER_BITS)] = True
         return cls(np.array([-1 if i is None else i for i, _ in kept], np.int64),
-                   np.concatenate([np.empty(0, np.uint64), *(w for _, w in kept)]), starts, masks, flat[order],
-                   at[order], seen)
+                   np.concatenate([np.empty(0, np.uint64), *(w for _, w in kept)]), starts,
+                   [mask for _, mask in kinds], flat[order], at[order], seen)
 
     def overlaps(self, words: np.ndarray) -> list[dict]:
         """The longest overlap of a document with each item that it overlaps."""
