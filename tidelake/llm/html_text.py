@@ -5,7 +5,9 @@ the elements around it: all to its parent, half to the next, and less and less
 further out.  An element's points are discounted by the share of its text that
 is links.  The element with the most points holds the article; neighbours that
 also scored are kept with it.  Elements that are never part of an article, such
-as menus, footers, forms and adverts, are left out before.
+as menus, footers, forms and adverts, are left out before.  Some of them are
+known by their names only, and the element around the article can have such a
+name too ("has-sidebar"), so names count only once all text is known.
 """
 
 from __future__ import annotations
@@ -57,6 +59,7 @@ class _Element:
     tag: str
     parent: int
     outside: bool
+    named: bool = False  # like an element that is never part of an article
     points: float = 0.0
     chars: int = 0
     linked: int = 0
@@ -65,16 +68,20 @@ class _Element:
         return self.points * (1 - self.linked / max(1, self.chars))
 
 
+def _points(text: str) -> float:
+    return 1 + text.count(",") + min(len(text) / 100, 3)
+
+
 class _Page:
     """The elements of a page and its blocks of text, each with the element that holds it."""
 
     def __init__(self, source: str):
         self.elements = [_Element("", -1, False)]
         self.blocks: list[tuple[int, str, int]] = []
+        self.parts: list[tuple[int, list[tuple[int, str, bool]]]] = []  # of each block: element, text, whether a link
         self.stack = [0]
         self.open: dict[str, int] = {}
-        self.text: list[str] = []
-        self.linked = 0
+        self.text: list[tuple[int, str, bool]] = []
         at = 0
         while match := _MARKUP.search(source, at):
             self._add(source[at: match.start()])
@@ -91,20 +98,46 @@ class _Page:
                 self._open(tag, match[3])
         self._add(source[at:])
         self._end_block()
+        if any(x.named for x in self.elements):
+            self._leave_out_named()
+        for holder, parts in self.parts:
+            parts = [part for part in parts if not self.elements[part[0]].outside]
+            text = " ".join("".join(part for _, part, _ in parts).split())
+            if text:
+                linked = sum(len(part.strip()) for _, part, link in parts if link)
+                self.blocks.append((holder, text, min(linked, len(text))))
+
+    def _leave_out_named(self) -> None:
+        """Leave out elements by their names, except those around the main article.
+
+        That is the article element with the most points; without one, names do
+        not count for an element that holds most points of the page.
+        """
+        held = [0.0] * len(self.elements)
+        for _, parts in self.parts:
+            text = "".join(part for _, part, _ in parts)
+            for element, part, link in parts:
+                if not link:
+                    held[element] += _points(text) * len(part) / len(text)
+        for e in range(len(self.elements) - 1, 0, -1):  # children come after their parents
+            held[self.elements[e].parent] += held[e]
+        at = max((e for e, x in enumerate(self.elements) if x.tag == "article" and held[e]), key=held.__getitem__, default=0)
+        around = {e for e in range(len(held)) if 2 * held[e] > held[0]} if not at else set()
+        while at:
+            around.add(at)
+            at = self.elements[at].parent
+        for e, x in enumerate(self.elements[1:], 1):
+            x.outside |= self.elements[x.parent].outside or x.named and e not in around
 
     def _add(self, text: str) -> None:
         if text and not self.elements[self.stack[-1]].outside:
-            text = html.unescape(text)
-            self.text.append(text)
-            if self.open.get("a"):
-                self.linked += len(text.strip())
+            self.text.append((self.stack[-1], html.unescape(text), bool(self.open.get("a"))))
 
     def _end_block(self) -> None:
-        text = " ".join("".join(self.text).split())
-        if text:
+        if any(text.strip() for _, text, _ in self.text):
             holder = next(e for e in reversed(self.stack) if self.elements[e].tag in BLOCKS or e == 0)
-            self.blocks.append((holder, text, min(self.linked, len(text))))
-        self.text, self.linked = [], 0
+            self.parts.append((holder, self.text))
+        self.text = []
 
     def _pop(self) -> None:
         self.open[self.elements[self.stack.pop()].tag] -= 1
@@ -127,10 +160,12 @@ class _Page:
             return
         parent = self.stack[-1]
         outside = self.elements[parent].outside or tag in OUTSIDE or tag == "header" and not self.open.get("article")
-        if not outside and tag not in ("html", "body", "main"):
+        named = False
+        # An article within another is a comment, as a rule; one that stands alone is never left out.
+        if not outside and tag not in ("html", "body", "main") and (tag != "article" or self.open.get("article")):
             names = " ".join(m[1] for m in _NAMES.finditer(attributes)) if "=" in attributes else ""
-            outside = bool(names and OUTSIDE_NAMES.search(re.sub("([a-z])([A-Z])", r"\1-\2", names).lower()))
-        self.elements.append(_Element(tag, parent, outside))
+            named = bool(names and OUTSIDE_NAMES.search(re.sub("([a-z])([A-Z])", r"\1-\2", names).lower()))
+        self.elements.append(_Element(tag, parent, outside, named))
         self.stack.append(len(self.elements) - 1)
         self.open[tag] = self.open.get(tag, 0) + 1
 
@@ -144,7 +179,7 @@ class _Page:
 
     def _score(self) -> None:
         for holder, text, linked in self.blocks:
-            points = 1 + text.count(",") + min(len(text) / 100, 3)
+            points = _points(text)
             # A paragraph's parent is the element around the p; text that stands in another element scores for that.
             at = self.elements[holder].parent if self.elements[holder].tag == "p" else holder
             level = 0
