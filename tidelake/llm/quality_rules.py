@@ -2,8 +2,8 @@
 
 What is usual differs between languages and sources, so there are no fixed
 cutoffs.  Each language and source has a quantile sketch of every measure.
-Sketches merge, so a source with few documents takes the limits of its whole
-language.  A document is rejected if one of its measures lies far above the
+Sketches merge into those of a whole language.  The fewer documents a source
+has, the more its limits lean towards those of its language.  A document is rejected if one of its measures lies far above the
 usual range of its group; the limits are joined back to the documents.
 
 Everything here is DataFrame expressions; no Python runs on the executors.
@@ -25,8 +25,8 @@ SYMBOLS = "#*$%&|<>"
 RANGES = {"symbol_share": 0.05, "repeat_share": 0.1, "dup_line_share": 0.1, "loud_share": 0.05, "word_length": 1.0}
 #: A limit is the upper quartile and so many widths of the range between the quartiles.
 WIDTHS = 4.0
-#: Groups with fewer documents take the limits of their language.
-FEWEST = 100
+#: From so many documents a group's limits are all its own; with a part of them, that part is its own.
+ENOUGH = 100
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -98,10 +98,14 @@ def adaptive_limits(measured: DataFrame) -> DataFrame:
     by_language = sketches.groupBy(F.col("lang").alias("__lang")).agg(
         *(F.kll_merge_agg_double(m).alias(f"all_{m}") for m in RANGES))
 
+    own = F.least(F.col("n") / ENOUGH, F.lit(1.0))
+
     def limit(measure: str) -> Column:
-        sketch = F.when(F.col("n") < FEWEST, F.col(f"all_{measure}")).otherwise(F.col(measure))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-        return (high + WIDTHS * F.greatest(high - low, F.lit(RANGES[measure]))).alias(f"most_{measure}")
+        def of(sketch: str) -> Column:
+            low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
+            return high + WIDTHS * F.greatest(high - low, F.lit(RANGES[measure]))
+
+        return (own * of(measure) + (1 - own) * of(f"all_{measure}")).alias(f"most_{measure}")
 
     return sketches.join(by_language, F.col("lang").eqNullSafe(F.col("__lang"))).select(
         F.col("lang").alias("__lang"), F.col("source").alias("__source"), *(limit(m) for m in RANGES))
