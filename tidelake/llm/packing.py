@@ -11,19 +11,21 @@ never text or tokens.
 
 from __future__ import annotations
 
+import json
 import os
-import string
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import regex
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from tidelake.llm.staging import bound_batches, written
 
@@ -31,13 +33,15 @@ from tidelake.llm.staging import bound_batches, written
 BLOCK = 100_000
 #: A sequence is done when this share of it is filled.
 NEARLY_FULL = 0.995
-#: Parts of texts whose ids a Python worker remembers, twice.
-REMEMBERED = 100_000
-#: Characters of text that are split at once.
-GROUP_CHARS = 1 << 18
+#: Bytes of text that are encoded at once; a longer text is a group of its own.
+GROUP_BYTES = 4 << 20
 #: The id that ends a document.
 END_ID = 1
 
+# Parts of Latin letters, digits and marks, which normalizing leaves as they are.
+_LATIN = "^[!-~\u00A1-\u012F\u0131-\u024F]*$"
+_WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+
 _PIECE = (StructType().add("piece", IntegerType()).add("start", LongType()).add("length", LongType())
           .add("ids_crc32", LongType()))
 _PIECE_ARROW = pa.struct([("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()),
@@ -46,77 +50,86 @@ _PART = pa.struct([("doc_id", pa.int64()), *_PIECE_ARROW, ("offset", pa.int64())
 _BINS = pa.schema([("filled", pa.int64()), ("parts", pa.list_(_PART))])
 
 
+def _word_encoding(tokenizer: Tokenizer) -> tuple[tiktoken.Encoding, np.ndarray]:
+    """The model of ``tokenizer`` as a faster byte-pair encoding, and the tokenizer's id for each of its ranks.
+
+    A zero byte stands for the mark that ends a word.  It joins the last byte
+    before any other merge, so its pairs come first; the merges follow in
+    their order.  A space is encoded as itself and keeps words apart.
+    """
+    model = json.loads(tokenizer.to_str())["model"]
+    vocabulary, end = model["vocab"], model["end_of_word_suffix"]
+    shown = {b: chr(b) for b in range(256) if chr(b).isprintable() and not chr(b).isspace()}
+    hidden = (b for b in range(256) if b not in shown)
+    byte_of = {c: b for b, c in {**shown, **{b: chr(256 + n) for n, b in enumerate(hidden)}}.items()}
+    tokens = [*byte_of, *(c + end for c in byte_of), *("".join(pair) for pair in model["merges"])]
+    ranks, ids = {}, []
+    for token in tokens:
+        letters = token.removesuffix(end)
+        ranks[bytes(map(byte_of.__getitem__, letters)) + b"\0" * (letters != token)] = len(ranks)
+        ids.append(vocabulary[token])
+    return tiktoken.Encoding("words", pat_str=r" |[^ \x00]+\x00", mergeable_ranks=ranks, special_tokens={}), np.array(ids, "<u4")
+
+
+def _joined(parts: pa.Array, end: str) -> str:
+    """All parts in lower case, each with ``end`` after it."""
+    if not len(parts):
+        return ""
+    return pc.binary_join(pa.ListArray.from_arrays(pa.array([0, len(parts)], pa.int32()), parts), end)[0].as_py().lower() + end
+
+
 class _WordIds:
-    """Token ids of texts as little-endian bytes.
+    """Token ids of texts.
 
     The tokenizer drops white space and never joins what it separates, so a
     text's ids are those of its space-separated parts, one after another.
-    Most parts occur again and again and are encoded once.  Parts that were
-    not used for long are forgotten: the memory has two halves, and the older
-    one is dropped when the newer is full.
+    Most parts occur again and again and are encoded once in a group of texts.
     """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker on each core
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
-        # ASCII words in lower case are already in the form that the model takes.
-        self.direct = Tokenizer(self.tokenizer.model)
-        self.direct.pre_tokenizer = WhitespaceSplit()
-        vocabulary = self.tokenizer.get_vocab()
-        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
-        """The ids of each text."""
-        group, size = [], 0
-        for text in texts:
-            group.append(text)
-            size += len(text)
-            if size >= GROUP_CHARS:
-                yield from self._encode_group(group)
-                group, size = [], 0
-        yield from self._encode_group(group)
-
-    def _encode_group(self, texts: list[str]) -> list[bytes]:
+        self.words, self.ids = _word_encoding(self.tokenizer)
+        self.space = self.words.encode_single_token(" ")
+
+    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The ids of each text; a null one has none."""
+        sizes = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy())
+        at = 0
+        while at < len(texts):
+            # As many texts as fit a group, and at least one.
+            before = sizes[at - 1] if at else 0
+            end = max(at + 1, int(np.searchsorted(sizes, before + GROUP_BYTES, "right")))
+            yield from self._encode_group(texts.slice(at, end - at))
+            at = end
+
+    def _encode_group(self, texts: pa.Array) -> list[np.ndarray]:
         # The tokenizer lowers letters itself; lowering A-Z before leaves fewer different parts.
-        split = [t.encode("utf-8", "replace").lower().decode().replace("\n", " ").split(" ") for t in texts]
-        new = set().union(*split).difference(self.known)
-        if len(self.known) > REMEMBERED:
-            self.older, self.known, new = self.known, {}, set().union(*split)
-        found = {word: self.older[word] for word in new if word in self.older}
-        self.known.update(found)
-        self._learn(new.difference(found))
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
-
-    def _learn(self, new: Iterable[str]) -> None:
-        """Encode new parts: a word and the punctuation after it on their own, and all words of a group together."""
-        letters, marked, others = set(), [], []
-        for part in new:
-            word = part.rstrip(string.punctuation)
-            if not word.isalpha():
-                others.append(part)
-                continue
-            letters.add(word)
-            if len(word) < len(part):
-                marked.append((part, word, part[len(word):]))
-        others += {mark for _, _, mark in marked}.difference(self.known, others)
-        for part, encoded in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
-            self.known[part] = np.array(encoded.ids, "<u4").tobytes()
-        letters.difference_update(self.known)
-        plain = list(filter(str.isascii, letters))
-        for tokenizer, words in ((self.direct, plain), (self.tokenizer, list(letters.difference(plain)))):
-            groups = [words[at: at + 500] for at in range(0, len(words), 500)]
-            for group, encoded in zip(groups, tokenizer.encode_batch_fast(
-                    [" ".join(group) for group in groups], add_special_tokens=False)):
-                ids = np.array(encoded.ids, "<u4")
-                data, start = ids.tobytes(), 0
-                for word, end in zip(group, (np.flatnonzero(self.ends_word[ids]) + 1).tolist(), strict=True):
-                    self.known[word] = data[4 * start: 4 * end]
-                    start = end
-        for part, word, mark in marked:
-            self.known[part] = self.known[word] + self.known[mark]
+        # A text that may name a control token stays whole and as it is.
+        plain = pc.if_else(pc.match_substring(texts, "<|"), texts, pc.replace_substring(pc.ascii_lower(texts), "\n", " "))
+        split = pc.split_pattern(plain.fill_null(""), " ")
+        parts = split.flatten().dictionary_encode()
+        found = self._encode_parts(parts.dictionary).take(parts.indices)
+        ends = found.offsets.to_numpy()[split.offsets.to_numpy()[1:]]
+        return np.split(found.values.to_numpy(), ends[:-1])
+
+    def _encode_parts(self, parts: pa.Array) -> pa.LargeListArray:
+        """The ids of each part."""
+        latin = pc.and_not(pc.match_substring_regex(parts, _LATIN), pc.match_substring(parts, "<|"))
+        words = pc.and_(latin, pc.utf8_is_alpha(parts))
+        kinds = np.where(words, 0, np.where(latin, 1, 2))
+        # Every word ends with a zero byte and every part with a space, which has a rank of its own.
+        text = _joined(parts.filter(words), "\0 ") + _WORD.sub("\\g<0>\0", _joined(parts.filter(pc.and_not(latin, words)), " "))
+        ranks = self.words.encode_to_numpy(text)
+        spaces = ranks == self.space
+        others = parts.filter(pc.invert(latin)).to_pylist()
+        encoded = [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(others, add_special_tokens=False)]
+        # In the order of their kinds, then of the parts.
+        order = np.argsort(kinds, kind="stable")
+        lengths = np.concatenate((np.diff(np.flatnonzero(spaces), prepend=-1) - 1, [len(e) for e in encoded])).astype(np.int64)
+        ids = np.concatenate((self.ids[ranks[~spaces]], *encoded))
+        ordered = pa.LargeListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(lengths)))), pa.array(ids))
+        return ordered.take(pa.array(np.argsort(order)))
 
 
 @lru_cache(maxsize=2)
@@ -135,15 +148,14 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, with_ids: bool
     bound_batches(docs.sparkSession)
     fields = [*_PIECE_ARROW, pa.field("token_ids", pa.list_(pa.int32()))] if with_ids else [*_PIECE_ARROW]
 
-    def described(ids: bytes, piece: int) -> dict:
-        part = ids[4 * capacity * piece: 4 * capacity * (piece + 1)]
-        found = {"piece": piece, "start": capacity * piece, "length": len(part) // 4, "ids_crc32": zlib.crc32(part)}
-        return found | {"token_ids": np.frombuffer(part, np.int32)} if with_ids else found
+    def described(ids: np.ndarray, piece: int) -> dict:
+        part = ids[capacity * piece: capacity * (piece + 1)]
+        found = {"piece": piece, "start": capacity * piece, "length": len(part), "ids_crc32": zlib.crc32(part)}
+        return found | {"token_ids": part.astype(np.int32)} if with_ids else found
 
     def cut(texts: pa.Array) -> pa.Array:
-        end = END_ID.to_bytes(4, "little")
-        encoded = (ids + end for ids in _word_ids(tokenizer).encode([t or "" for t in texts.to_pylist()]))
-        return pa.array([[described(ids, n) for n in range(-(-len(ids) // (4 * capacity)))] for ids in encoded],
+        encoded = (np.append(ids, np.uint32(END_ID)) for ids in _word_ids(tokenizer).encode(texts))
+        return pa.array([[described(ids, n) for n in range(-(-len(ids) // capacity))] for ids in encoded],
                         pa.list_(pa.struct(fields)))
 
     made = StructType([*_PIECE, *([StructField("token_ids", ArrayType(IntegerType()))] if with_ids else [])])
