@@ -6,6 +6,7 @@ from tests.conftest import assert_same_rows, duckdb_rows
 from tidelake.operators import clients as cl
 from tidelake.operators import lake_queries as lq
 from tidelake.operators import models as md
+from tidelake.operators import names as nm
 from tidelake.operators import quality as qa
 from tidelake.operators import trade as tr
 from tidelake.plans import table_jobs as tj
@@ -49,6 +50,7 @@ CASES = {
     "heavy_entities": qa.HEAVY_ENTITIES_SQL,
     "sales_without_price": qa.SALES_WITHOUT_PRICE_SQL,
     "latest_clients": cl.LATEST_CLIENTS_SQL,
+    "repair_sale_names": nm.REPAIR_SALE_NAMES_SQL,
     "client_history": cl.CLIENT_HISTORY_SQL,
     "client_load_diff": cl.CLIENT_LOAD_DIFF_SQL,
     "latest_suppliers": cl.LATEST_SUPPLIERS_SQL,

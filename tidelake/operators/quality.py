@@ -98,7 +98,7 @@ def category_spellings(proveedores: DataFrame, transacciones: DataFrame) -> Data
 def nonnumeric_ids(clientes: DataFrame) -> DataFrame:
     """Staged client rows whose document is missing, empty or not all ASCII digits."""
     ident = F.col("identificacion")
-    bad = ident.isNull() | ~ident.rlike(r"^[0-9]+$")
+    bad = ident.isNull() | ~ident.rlike(r"\A[0-9]+\z")
     return clientes.where(bad).select("tipo_identificacion", "identificacion", "nombre", "ciudad", "load_date")
 
 

@@ -46,17 +46,18 @@ def union_by_name(frames: Sequence[DataFrame]) -> DataFrame:
 
 
 def raw_loads(spark: SparkSession, raw_root: str, entity: str, load_dates: Sequence[str],
-              checked: bool = True) -> DataFrame:
+              checked: bool = True, options: Mapping[str, str] = {}) -> DataFrame:
     """Raw rows of several loads of one entity, every column text, ``load_date`` last.
 
     With ``checked`` every day is read with the first day's header as its
     schema and Spark verifies each file's header against it, so there is no
     per-day schema job; a differing header fails the read.  Otherwise each
     day is read with its own header and the days are aligned by name.
+    ``options`` adds reader options.
     """
     def read(days: Sequence[str], header: list[str]) -> DataFrame:
         paths = [raw_day_path(raw_root, entity, d) for d in days]
-        rows = (spark.read.schema(text_schema(header)).options(**CSV_OPTIONS).option("enforceSchema", "false")
+        rows = (spark.read.schema(text_schema(header)).options(**{**CSV_OPTIONS, **options}).option("enforceSchema", "false")
                 .option("basePath", f"{raw_root}/{entity}").csv(paths))
         known = [c for c in ENTITY_COLUMNS.get(entity, []) if c in header]
         ordered = known + [c for c in header if c not in known and c != "load_date"]
@@ -78,9 +79,10 @@ def raw_loads(spark: SparkSession, raw_root: str, entity: str, load_dates: Seque
 
 
 def staged_loads(spark: SparkSession, raw_root: str, entity: str, load_dates: Sequence[str],
-                 rules: Mapping[str, Rule] = DEFAULT_RULES, checked: bool = True) -> DataFrame:
+                 rules: Mapping[str, Rule] = DEFAULT_RULES, checked: bool = True,
+                 options: Mapping[str, str] = {}) -> DataFrame:
     """The staged rows of several raw loads of one entity, ``load_date`` last."""
-    df = standardize(raw_loads(spark, raw_root, entity, load_dates, checked), rules)
+    df = standardize(raw_loads(spark, raw_root, entity, load_dates, checked, options), rules)
     return df.select(*[F.col(f"`{c}`") for c in df.columns if c != "load_date"], "load_date")
 
 
@@ -103,13 +105,17 @@ def read_quarantine(spark: SparkSession, quarantine_root: str, entity: str = "tr
 def stage_loads(spark: SparkSession, raw_root: str, staged_root: str, entity: str, load_dates: Sequence[str],
                 rules: Mapping[str, Rule] = DEFAULT_RULES, compression: str = DEFAULT_COMPRESSION,
                 single_file: bool = False, quarantine_root: str | None = None,
-                count_rows: bool = True, target: str | None = None) -> dict[str, int | None]:
+                count_rows: bool = True, target: str | None = None,
+                options: Mapping[str, str] = {}) -> dict[str, int | None]:
     """Stage the given raw loads of one entity and publish their days in ``target``, by default its staged folder.
 
     Returns the staged row count per day.  A missing raw load raises before
     anything is written.  With ``quarantine_root``, transaction rows with a
     present but non-numeric measure are also written there per load day; the
     staged data keeps them, with null measures.
+
+    With ``options=STRICT`` a row with too few or too many fields fails the
+    load, and the days keep the rows they had.
     """
     days = [validate_load_date(d) for d in load_dates]
     if not days:
@@ -117,8 +123,8 @@ def stage_loads(spark: SparkSession, raw_root: str, staged_root: str, entity: st
     for checked in (True, False):
         try:
             if quarantine_root is not None and entity == "transacciones":
-                write_quarantine(raw_loads(spark, raw_root, entity, days, checked), quarantine_root, days, entity)
-            df = staged_loads(spark, raw_root, entity, days, rules, checked)
+                write_quarantine(raw_loads(spark, raw_root, entity, days, checked, options), quarantine_root, days, entity)
+            df = staged_loads(spark, raw_root, entity, days, rules, checked, options)
             return replace_load_partitions(df, target or staged_path(staged_root, entity), days, compression, single_file,
                                            count_rows=count_rows)
         except Exception as exc:
@@ -129,11 +135,11 @@ def stage_loads(spark: SparkSession, raw_root: str, staged_root: str, entity: st
 
 def stage_load(spark: SparkSession, raw_root: str, staged_root: str, entity: str, load_date: str,
                rules: Mapping[str, Rule] = DEFAULT_RULES, compression: str = DEFAULT_COMPRESSION,
-               single_file: bool = False, count_rows: bool = True) -> int | None:
+               single_file: bool = False, count_rows: bool = True, options: Mapping[str, str] = {}) -> int | None:
     """Stage one entity's load for one day; returns its row count (None when not counted)."""
     day = validate_load_date(load_date)
     return stage_loads(spark, raw_root, staged_root, entity, [day], rules, compression, single_file,
-                       count_rows=count_rows)[day]
+                       count_rows=count_rows, options=options)[day]
 
 
 def stage_all(spark: SparkSession, raw_root: str, staged_root: str, entities: Iterable[str] = ENTITIES,

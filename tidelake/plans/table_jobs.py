@@ -15,10 +15,13 @@ from tidelake.functions.text import results_as_text as _as_text
 from tidelake.operators import clients as cl
 from tidelake.operators import entities as en
 from tidelake.operators import lake_queries as lq
+from tidelake.operators import forecast as fc
 from tidelake.operators import models as md
+from tidelake.operators import names as nm
 from tidelake.operators import quality as qa
 from tidelake.operators import sketches as sk
 from tidelake.operators import trade as tr
+from tidelake.session import work_folder
 from tidelake.sources import inbox as ib
 from tidelake.sources.tables import read_table, staged_table
 
@@ -227,6 +230,10 @@ def resolve_client_entities(spark: SparkSession, root: str) -> DataFrame:
     return en.resolve_client_entities(read_table(spark, root, "clientes"))
 
 
+def repair_sale_names(spark: SparkSession, root: str) -> DataFrame:
+    return nm.repair_sale_names(_tx(spark, root), _cl(spark, root))
+
+
 # Sketches and models.
 def approx_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return sk.approx_price_quantiles(_tx(spark, root))
@@ -248,6 +255,13 @@ def client_segments_profile(spark: SparkSession, root: str) -> DataFrame:
     return md.client_segments_profile(_tx(spark, root))
 
 
+def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Forecasts of the last 14 load days beside what was sold; the next 14 days go to a table in a new work folder."""
+    sales = _tx(spark, root)
+    fc.forecast_next_days(sales).write.parquet(f"{work_folder(spark, 'demand-forecast')}/next_days")
+    return fc.forecast_held_out_days(sales)
+
+
 # Inbox listings.
 def route_exports(spark: SparkSession, root: str) -> DataFrame:
     return ib.route_exports(read_table(spark, root, "export_files"))
@@ -268,6 +282,4 @@ def inbox_day_summary(spark: SparkSession, root: str) -> DataFrame:
 def upsert_client_master(spark: SparkSession, root: str) -> DataFrame:
     """Merge every client load in day order into a master table in a new work folder."""
     from tidelake.plans.master import upsert_client_master as upsert
-    from tidelake.session import work_folder
-
     return upsert(spark, _cl(spark, root), work_folder(spark, "client-master"))

@@ -24,7 +24,9 @@ from tidelake.session import in_parallel, work_folder
 ENTITY_KEYWORDS = ("clientes", "proveedores", "transacciones")
 
 # CSV dialect of exports and of the raw zone: header line, comma separator,
-# double-quote quoting with doubled quotes inside, white space kept.
+# double-quote quoting with doubled quotes inside, white space kept.  Quoted
+# values may hold line breaks, so a task reads a whole file.  Where none does,
+# {"multiLine": "false"} lets many tasks read one large file.
 CSV_OPTIONS = {
     "header": "true",
     "sep": ",",
@@ -33,8 +35,15 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "mode": "PERMISSIVE",
+    "multiLine": "true",
 }
 
+#: Reader options under which a row with too few or too many fields fails the load.
+STRICT = {"mode": "FAILFAST"}
+
+#: Rows in a raw file, so that later jobs read a large load with many tasks.
+RAW_FILE_ROWS = 1_000_000
+
 
 def export_entity(file_name: Column) -> Column:
     """The entity a file name maps to: its text up to the first dot."""
@@ -107,7 +116,7 @@ def inbox_day_summary(routed: DataFrame, entities: Iterable[str] = ENTITY_KEYWOR
 LISTING_SCHEMA = "path string, file_name string, size_bytes bigint, modified_at timestamp"
 
 
-def _hadoop_path(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
     """A path and its file system, which may be any that Spark reads."""
     found = spark._jvm.org.apache.hadoop.fs.Path(path)
     return found, found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -122,7 +131,7 @@ def list_inbox(spark: SparkSession, inbox_dir: str | Sequence[str]) -> DataFrame
     """
     rows = []
     for folder in [inbox_dir] if isinstance(inbox_dir, str) else inbox_dir:
-        path, files = _hadoop_path(spark, folder)
+        path, files = hadoop_path(spark, folder)
         for found in files.listStatus(path):
             if found.isFile():
                 modified = dt.datetime.fromtimestamp(found.getModificationTime() / 1000, dt.timezone.utc)
@@ -160,8 +169,8 @@ def _readable(spark: SparkSession, items: list[dict]) -> list[dict]:
     for n, item in enumerate(items):
         if item["file_name"][0] in "_." or _PATTERN.search(item["file_name"]):
             folder = folder or work_folder(spark, "landing")
-            source, source_files = _hadoop_path(spark, item["path"])
-            target, target_files = _hadoop_path(spark, f"{folder}/{n}.csv")
+            source, source_files = hadoop_path(spark, item["path"])
+            target, target_files = hadoop_path(spark, f"{folder}/{n}.csv")
             spark._jvm.org.apache.hadoop.fs.FileUtil.copy(
                 source_files, source, target_files, target, False, spark.sparkContext._jsc.hadoopConfiguration())
             item["path"] = target_files.makeQualified(target).toString()
@@ -178,7 +187,7 @@ def plan_landing(spark: SparkSession, inboxes: Mapping[str, str],
     """
     days = {}
     for day, folder in inboxes.items():
-        path, files = _hadoop_path(spark, folder)
+        path, files = hadoop_path(spark, folder)
         days[files.makeQualified(path).toString()] = validate_load_date(day)
     routed = route_inbox(spark, list(inboxes.values()), keywords)
     rows = []
@@ -204,9 +213,10 @@ def text_schema(columns: Sequence[str]) -> T.StructType:
     return T.StructType([T.StructField(c, T.StringType()) for c in columns])
 
 
-def read_checked_csv(spark: SparkSession, paths: str | Sequence[str], columns: Sequence[str]) -> DataFrame:
+def read_checked_csv(spark: SparkSession, paths: str | Sequence[str], columns: Sequence[str],
+                     options: Mapping[str, str] = {}) -> DataFrame:
     """CSV files whose headers must all equal ``columns``; a file that differs fails the read."""
-    return (spark.read.schema(text_schema(columns)).options(**CSV_OPTIONS).option("enforceSchema", "false")
+    return (spark.read.schema(text_schema(columns)).options(**{**CSV_OPTIONS, **options}).option("enforceSchema", "false")
             .csv(paths))
 
 
@@ -243,7 +253,8 @@ def write_raw_days(df: DataFrame, raw_root: str, entity: str, days: Sequence[str
     if branch is not None:
         observed = observed.withColumn(BRANCH_LEVEL, F.lit(branch))
     (observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("load_date", *([BRANCH_LEVEL] if branch is not None else [])).options(**CSV_OPTIONS)
+     .partitionBy("load_date", *([BRANCH_LEVEL] if branch is not None else []))
+     .options(**CSV_OPTIONS, maxRecordsPerFile=RAW_FILE_ROWS)
      .csv(f"{raw_root}/{entity}"))
     seen = set(obs.get["days"] or [])
     for d in days:
@@ -279,9 +290,10 @@ def land_entity_files(spark: SparkSession, items: list[dict], raw_root: str, ent
     _land_entity(spark, items, raw_root, entity)
 
 
-def _land_entity(spark: SparkSession, items: list[dict], raw_root: str, entity: str, branch: str | None = None) -> None:
+def _land_entity(spark: SparkSession, items: list[dict], raw_root: str, entity: str, branch: str | None = None,
+                 options: Mapping[str, str] = {}) -> None:
     columns = read_export_csv(spark, items[0]["path"]).columns
-    rows = _with_load_day(read_checked_csv(spark, [it["path"] for it in items], columns), items)
+    rows = _with_load_day(read_checked_csv(spark, [it["path"] for it in items], columns, options), items)
     try:
         write_raw_days(rows, raw_root, entity, [it["load_date"] for it in items], branch)
     except Exception as exc:
@@ -292,12 +304,13 @@ def _land_entity(spark: SparkSession, items: list[dict], raw_root: str, entity:
         for it in items:
             groups.setdefault(tuple(read_export_csv(spark, it["path"]).columns), []).append(it)
         for header, members in groups.items():
-            part = _with_load_day(read_checked_csv(spark, [it["path"] for it in members], list(header)), members)
+            part = _with_load_day(read_checked_csv(spark, [it["path"] for it in members], list(header), options), members)
             write_raw_days(part, raw_root, entity, [it["load_date"] for it in members], branch)
 
 
 def land_exports_many(spark: SparkSession, inboxes: Mapping[str, str], raw_root: str,
-                      keywords: Iterable[str] = ENTITY_KEYWORDS, branch: str | None = None) -> list[dict]:
+                      keywords: Iterable[str] = ENTITY_KEYWORDS, branch: str | None = None,
+                      options: Mapping[str, str] = {}) -> list[dict]:
     """Land the accepted exports of several inboxes (``{load_date: inbox_dir}``).
 
     Where several branches send exports for the same days, name the ``branch``
@@ -309,6 +322,10 @@ def land_exports_many(spark: SparkSession, inboxes: Mapping[str, str], raw_root:
     headers are checked against the first file's, and if any differs, the
     files are grouped by header and each group is landed by its own job, so
     values keep their column names.  Entities are landed side by side.
+
+    A row with too few fields is filled up with nulls and surplus fields are
+    dropped; with ``options=STRICT`` such a row fails the landing, and the days
+    keep what they held.
     """
     plan = plan_landing(spark, inboxes, keywords)
     by_entity: dict[str, list[dict]] = {}
@@ -316,13 +333,14 @@ def land_exports_many(spark: SparkSession, inboxes: Mapping[str, str], raw_root:
         by_entity.setdefault(item["entity"], []).append(item)
     if branch is not None and not re.fullmatch(r"[\w-]+", branch):
         raise ValueError(f"a branch is named by letters, digits, _ and -, not {branch!r}")
-    in_parallel({e: (lambda e=e, items=items: _land_entity(spark, items, raw_root, e, branch))
+    in_parallel({e: (lambda e=e, items=items: _land_entity(spark, items, raw_root, e, branch, options))
                  for e, items in by_entity.items()})
     return plan
 
 
 def land_exports(spark: SparkSession, inbox_dir: str, load_date: str, raw_root: str,
-                 keywords: Iterable[str] = ENTITY_KEYWORDS, branch: str | None = None) -> list[dict]:
+                 keywords: Iterable[str] = ENTITY_KEYWORDS, branch: str | None = None,
+                 options: Mapping[str, str] = {}) -> list[dict]:
     """Land every accepted export of one inbox under ``raw/<entity>/load_date=<day>/``.
 
     Values are copied unchanged (the file's own column order is kept).  Files
@@ -330,7 +348,7 @@ def land_exports(spark: SparkSession, inbox_dir: str, load_date: str, raw_root:
     mapping to one entity raise before anything is written.  Landing a day
     again replaces that day only.  Returns the manifest of landed files.
     """
-    return land_exports_many(spark, {validate_load_date(load_date): inbox_dir}, raw_root, keywords, branch)
+    return land_exports_many(spark, {validate_load_date(load_date): inbox_dir}, raw_root, keywords, branch, options)
 
 
 # Reference SQL over the ``export_files`` listing.

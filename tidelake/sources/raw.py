@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ def raw_day_path(raw_root: str, entity: str, load_date: str) -> str:
 
 
 def scan_raw_csv(spark: SparkSession, raw_root: str, entity: str, load_date: str,
-                 columns: Sequence[str] | None = None) -> DataFrame:
+                 columns: Sequence[str] | None = None, options: Mapping[str, str] = {}) -> DataFrame:
     """One entity's raw load for one day, every column as text, ``load_date`` last.
 
     Column names come from the day's own header, so values stay under their
@@ -24,10 +24,11 @@ def scan_raw_csv(spark: SparkSession, raw_root: str, entity: str, load_date: str
     back in table order (``columns``, by default the entity's), followed by
     any extra columns in file order.  Doubled quotes are decoded and white
     space is kept; empty fields and empty quoted text both read as null.  A
-    missing load raises.
+    missing load raises.  ``options`` adds reader options, such as ``STRICT``,
+    under which a row with too few or too many fields fails the scan.
     """
     day = validate_load_date(load_date)
-    df = spark.read.options(**CSV_OPTIONS).csv(raw_day_path(raw_root, entity, day))
+    df = spark.read.options(**{**CSV_OPTIONS, **options}).csv(raw_day_path(raw_root, entity, day))
     wanted = list(columns) if columns is not None else ENTITY_COLUMNS.get(entity, [])
     present = [c for c in wanted if c in df.columns]
     extra = [c for c in df.columns if c not in present and c not in ("load_date", BRANCH_LEVEL)]
