@@ -11,6 +11,7 @@ from tidelake.llm import (
     decontamination,
     grading,
     html_text,
+    language_model,
     near_duplicates,
     packing,
     quality_rules,
@@ -76,3 +77,8 @@ def grade_documents(spark: SparkSession, root: str) -> DataFrame:
 def judge_quality(spark: SparkSession, root: str) -> DataFrame:
     """The quality counts of every document, and whether it is kept."""
     return quality_rules.quality_table(_table(spark, root, "documents"))
+
+
+def score_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The log10 probability of every document by a language model of six in seven of them."""
+    return language_model.score_held_out(_table(spark, root, "documents"))
