@@ -3,8 +3,8 @@
 Every paragraph earns points for its length and its commas and passes them to
 the elements around it: all to its parent, half to the next, and less and less
 further out.  An element's points are discounted by the share of its text that
-is links.  The element with the most points holds the article; neighbours that
-also scored are kept with it.  Elements that are never part of an article, such
+is links.  The element with the most points holds the article; neighbours with
+text of their own are kept with it, however short, unless they are mostly links.  Elements that are never part of an article, such
 as menus, footers, forms and adverts, are left out before.  Some of them are
 known by their names only, and the element around the article can have such a
 name too ("has-sidebar"), so names count only once all text is known.
@@ -33,6 +33,8 @@ BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog dir div dl dt fieldset figcaption figure "
     "footer form h1 h2 h3 h4 h5 h6 head header hgroup hr html legend li main menu nav ol optgroup option p pre section "
     "select summary table tbody td tfoot th thead tr ul".split())
+#: Elements that hold one paragraph.
+PARAGRAPHS = frozenset("blockquote h1 h2 h3 h4 h5 h6 p pre".split())
 #: Elements without content.
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is not markup.
@@ -41,7 +43,7 @@ RAW = frozenset("iframe noembed noframes noscript script style template textarea
 OUTSIDE = frozenset("aside button dialog footer form head menu nav select svg".split())
 #: Words in an element's class, id or role that say the same.
 OUTSIDE_NAMES = re.compile(
-    r"(?:^|[^a-z])(?:ads?|adverts?|advertisements?|advertising|banners?|breadcrumbs?|comments?|complementary|"
+    r"(?:^|[^a-z])(?:ads?|adverts?|alerts?|advertisements?|advertising|banners?|breadcrumbs?|comments?|complementary|"
     r"contentinfo|cookies?|consent|disqus|footer|gdpr|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|"
     r"pagination|popup|promos?|promotions?|related|replies|respond|share|sharing|sidebar|signup|social|sponsor|"
     r"sponsored|subscribe|toolbar|widget)(?:$|[^a-z])")
@@ -50,8 +52,8 @@ SIBLINGS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td",
             "tr": ("tr", "td", "th"), "option": ("option",)}
 HOLDERS = frozenset("ul ol dl table select menu".split())
 
-#: A neighbour is kept from this share of the best element's points.
-NEIGHBOUR_SHARE = 0.2
+#: A neighbour of the best element is left out if more of its text is links.
+LINKED_SHARE = 0.5
 
 
 @dataclass(slots=True)
@@ -180,8 +182,8 @@ class _Page:
     def _score(self) -> None:
         for holder, text, linked in self.blocks:
             points = _points(text)
-            # A paragraph's parent is the element around the p; text that stands in another element scores for that.
-            at = self.elements[holder].parent if self.elements[holder].tag == "p" else holder
+            # A paragraph scores for the element around it; text that stands in another element for that one.
+            at = self.elements[holder].parent if self.elements[holder].tag in PARAGRAPHS else holder
             level = 0
             while at >= 0:
                 element = self.elements[at]
@@ -191,19 +193,18 @@ class _Page:
                 at, level = element.parent, level + 1
 
     def article(self) -> list[str]:
-        """The blocks of the best element and of its neighbours that scored."""
+        """The blocks of the best element and of its neighbours, or of the article or main element around it."""
         if not self.blocks:
             return []
         self._score()
         best = max(range(len(self.elements)), key=lambda e: self.elements[e].score())
         around = best
-        while around > 0 and self.elements[around].tag != "article":
+        while around > 0 and self.elements[around].tag not in ("article", "main"):
             around = self.elements[around].parent
         kept = {around if around > 0 else best}
         if around <= 0 and best:
-            least, parent = NEIGHBOUR_SHARE * self.elements[best].score(), self.elements[best].parent
-            kept |= {e for e, x in enumerate(self.elements) if x.parent == parent and not x.outside
-                     and (x.score() >= least or x.tag in ("p", "h1", "h2"))}
+            kept |= {e for e, x in enumerate(self.elements) if x.parent == self.elements[best].parent and not x.outside
+                     and (x.linked <= LINKED_SHARE * x.chars or x.tag in PARAGRAPHS)}
         inside = [False] * len(self.elements)
         for e, x in enumerate(self.elements):  # parents come before their children
             inside[e] = e in kept or x.parent >= 0 and inside[x.parent]
