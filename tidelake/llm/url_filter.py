@@ -11,12 +11,16 @@ runs on the executors.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidelake.session import checkpoint_root
+
 #: Verdicts for hosts with their subdomains and paths that begin so; the longest rule that fits a URL decides.
 RULES = (
     ("allow", "com/"),
@@ -98,7 +102,10 @@ def train(labelled: DataFrame) -> LogisticRegressionModel:
     host, path = host_and_path(F.col("url"))
     rows = _hashed(labelled.select(host.alias("host"), path.alias("path"), F.col("unwanted").cast("double")))
     learner = LogisticRegression(featuresCol="__features", labelCol="unwanted", regParam=0.0001, maxIter=60)
-    return learner.fit(rows.coalesce(1).cache())
+    # A fitted model holds its session, which can't be sent to tasks once it has observed a query.  A saved one doesn't.
+    path = f"{checkpoint_root(labelled.sparkSession)}/llm-url-model-{uuid.uuid4().hex}"
+    learner.fit(rows.coalesce(1).cache()).save(path)
+    return LogisticRegressionModel.load(path)
 
 
 def judge_urls(pages: DataFrame, labelled: DataFrame, rules=RULES) -> DataFrame:
