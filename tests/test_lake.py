@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.lake_helpers import CLIENT_HEADER, TX_HEADER, write_csv
 from tidelake.plans import staging
 from tidelake.plans.daily import run_daily_load
-from tidelake.plans.master import read_commits, upsert_client_master
+from tidelake.plans.master import client_master, upsert_client_master
 from tidelake.operators.clients import latest_clients
 from tidelake.functions.rules import standardize
 from tidelake.sources import catalog, inbox, raw, staged
@@ -209,7 +209,7 @@ def test_master_merge_is_idempotent_and_matches_latest_clients(spark, tmp_path):
     root = str(tmp_path / "master")
     m1 = sorted(map(tuple, upsert_client_master(spark, clientes, root).collect()))
     m2 = sorted(map(tuple, upsert_client_master(spark, clientes, root).collect()))
-    assert m1 == m2 and len(read_commits(spark, root)) == 2
+    assert m1 == m2 and len(client_master(spark, root).changes()) == 2
     latest = {r["identificacion"]: r["nombre"] for r in latest_clients(clientes).collect()}
     assert {r[0]: r[2] for r in m1} == latest
     assert [r for r in m1 if r[0] == "12"][0][4:] == ("2024-01-01", "2024-01-02")

@@ -46,11 +46,22 @@ def test_streaming_sales_totals_equal_the_batch_result(spark, tmp_path):
     _deliver(tmp_path, "2024-01-03")
     loads.sales_by_client_stream(spark, src, out, ckpt)
     loads.sales_by_client_stream(spark, src, out, ckpt)
-    got = sorted(map(tuple, loads.read_result_table(spark, out).collect()), key=str)
+    got = sorted(map(tuple, loads.read_sales_totals(spark, out).collect()), key=str)
     want = sorted(map(tuple, sales_by_client(standardize(_batch(spark))).collect()), key=str)
     assert got == want
 
 
+def test_a_batch_rewrites_only_the_totals_it_changes(spark, tmp_path):
+    src, out, ckpt = str(tmp_path / "source"), str(tmp_path / "sales"), str(tmp_path / "ckpt")
+    folders = []
+    for day in ("2024-01-01", "2024-01-03"):  # Ana, then Beto
+        _deliver(tmp_path, day)
+        loads.sales_by_client_stream(spark, src, out, ckpt, parts=64)
+        folders.append(loads.VersionedTable(spark, out, loads._TOTALS).folders())
+    before, after = folders
+    assert len(before) == 1 and len(after) == 2 and before.items() < after.items()
+
+
 def test_streaming_load_quality(spark, tmp_path):
     src, out, ckpt = str(tmp_path / "source"), str(tmp_path / "quality"), str(tmp_path / "ckpt")
     for day in DAYS:

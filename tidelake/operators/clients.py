@@ -99,31 +99,19 @@ def client_load_rows(load: DataFrame) -> DataFrame:
 MASTER_COLUMNS = ["identificacion", "tipo_identificacion", "nombre", "ciudad", "first_load", "last_load"]
 
 
-def merge_client_load(master: DataFrame | None, load: DataFrame) -> DataFrame:
-    """Upsert one or more client loads into a master keyed by identity.
-
-    A new identity is inserted; a known one takes the values of its newest
-    incoming row when that row's load is not older than the master's
-    ``last_load``.  ``first_load``/``last_load`` widen to cover the load.  The
-    merge is idempotent and order-independent, so merging a load twice, or
-    resuming after a failure, gives the same master.
-    """
-    incoming = client_load_rows(load).select(
-        "identificacion", *[F.col(c).alias(f"_in_{c}") for c in ("tipo_identificacion", "nombre", "ciudad", "load_date")])
-    if master is None:
-        return incoming.select("identificacion", F.col("_in_tipo_identificacion").alias("tipo_identificacion"),
-                               F.col("_in_nombre").alias("nombre"), F.col("_in_ciudad").alias("ciudad"),
-                               F.col("_in_load_date").alias("first_load"), F.col("_in_load_date").alias("last_load"))
-    merged = master.join(incoming, "identificacion", "full_outer")
-    take_new = F.col("_in_load_date").isNotNull() & (
-        F.col("last_load").isNull() | (F.col("_in_load_date") >= F.col("last_load")))
-    out = [F.col("identificacion")]
-    for c in ("tipo_identificacion", "nombre", "ciudad"):
-        out.append(F.when(take_new, F.col(f"_in_{c}")).otherwise(F.col(c)).alias(c))
-    out.append(F.least("first_load", "_in_load_date").alias("first_load"))
-    out.append(F.greatest("last_load", "_in_load_date").alias("last_load"))
-    return merged.select(*out)
+def merge_client_rows(rows: DataFrame, *keys: str) -> DataFrame:
+    """One row per identity from rows of a client master and of later loads, in any order.
 
+    The values come from the row with the newest ``last_load``, equal ones from
+    the smallest; ``first_load`` and ``last_load`` cover all of them.  ``keys``
+    are columns that an identity decides, kept beside it.
+    """
+    newest = F.struct((-F.unix_date(F.to_date("last_load"))).alias("_age"), *_nulls_last("nombre"),
+                      *_nulls_last("ciudad"), *_nulls_last("tipo_identificacion"))
+    merged = rows.groupBy(*keys, "identificacion").agg(
+        F.min(newest).alias("_b"), F.min("first_load").alias("first_load"), F.max("last_load").alias("last_load"))
+    return merged.select(*keys, "identificacion", "_b.tipo_identificacion", "_b.nombre", "_b.ciudad",
+                         "first_load", "last_load")
 
 
 def supplier_energy_changes(proveedores: DataFrame) -> DataFrame:

@@ -44,11 +44,12 @@ def duplicate_rows_in_load(transacciones: DataFrame) -> DataFrame:
 def resent_transactions(transacciones: DataFrame) -> DataFrame:
     """Identical raw export rows found under two or more load days.
 
-    Rows are shuffled once, by their values; both groupings work on that.
-    Days are numbers while they are compared.
+    Equal rows of a day are counted before they are shuffled, so a row that is
+    repeated very often costs one count per task.  Days are numbers while they
+    are compared.
     """
     day = F.unix_date(F.col("load_date").cast("date")).alias("_day")
-    per_day = (transacciones.select(*RAW_TRANSACTION_COLUMNS, day).repartition(*RAW_TRANSACTION_COLUMNS)
+    per_day = (transacciones.select(*RAW_TRANSACTION_COLUMNS, day)
                .groupBy(*RAW_TRANSACTION_COLUMNS, "_day").agg(F.count(F.lit(1)).alias("_rows")))
     found = per_day.groupBy(*RAW_TRANSACTION_COLUMNS).agg(
         F.min("_day").alias("_first"), F.max("_day").alias("_last"),

@@ -1,81 +1,58 @@
 """A client master table kept current by merging client loads one at a time.
 
-The master lives in ``<master_root>/versions/<day>-<id>/`` (one Parquet
-folder per merged load) and a commit log ``<master_root>/commits/``.  A merge
-writes a complete new version and only then appends its commit row, so a
-merge that fails leaves the previous version current and no partial update
-visible.  Merging a load that is already committed does nothing, and the
-merge rule itself is idempotent and order-independent
-(:func:`tidelake.operators.clients.merge_client_load`).
+The master is a :class:`~tidelake.sources.versions.VersionedTable` in parts by
+a hash of the document number.  A merge reads one load and the parts that its
+documents fall in, and publishes them in one step, so a merge that fails leaves
+the previous master current.  Merging a load that is already in the master does
+nothing, and the merge rule itself doesn't depend on the order of loads
+(:func:`tidelake.operators.clients.merge_client_rows`).
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelake.functions.rules import validate_load_date
-from tidelake.operators.clients import MASTER_COLUMNS, merge_client_load
+from tidelake.operators.clients import MASTER_COLUMNS, client_load_rows, merge_client_rows
+from tidelake.sources.versions import PART, VersionedTable, part_by_hash
 
-_COMMITS = "seq long, load_date string, path string"
+#: Parts of a new master.  A merge rewrites a part as one task, so take about one for every ten million clients.
+PARTS = 16
 _MASTER = ("identificacion string, tipo_identificacion string, nombre string, ciudad string, "
            "first_load string, last_load string")
 
 
-def read_commits(spark: SparkSession, master_root: str) -> list[dict]:
-    try:
-        rows = spark.read.schema(_COMMITS).parquet(f"{master_root}/commits").collect()
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return []
-        raise
-    return sorted((r.asDict() for r in rows), key=lambda r: r["seq"])
+def client_master(spark: SparkSession, master_root: str) -> VersionedTable:
+    """The master below ``master_root``; ``read()`` gives its rows."""
+    return VersionedTable(spark, master_root, _MASTER)
 
 
-def read_master(spark: SparkSession, master_root: str) -> DataFrame | None:
-    """The current master, or None before the first merge."""
-    commits = read_commits(spark, master_root)
-    if not commits:
-        return None
-    return spark.read.schema(_MASTER).parquet(commits[-1]["path"])
+def merge_load(master: VersionedTable, clientes: DataFrame, load_date: str, parts: int = PARTS) -> bool:
+    """Merge the staged client rows of one load day; False when that day was already merged.
 
-
-def merge_load(spark: SparkSession, master_root: str, clientes: DataFrame, load_date: str,
-               commits: list[dict] | None = None) -> bool:
-    """Merge the staged client rows of one load day into the master.
-
-    Returns False when that day was already merged.  ``commits`` is the
-    commit log as read by :func:`read_commits`; it is extended in place.
+    ``parts`` must stay the same for the life of a master.
     """
     day = validate_load_date(load_date)
-    if commits is None:
-        commits = read_commits(spark, master_root)
-    if any(c["load_date"] == day for c in commits):
+    if day in master.changes():
         return False
-    current = spark.read.schema(_MASTER).parquet(commits[-1]["path"]) if commits else None
-    load = clientes.where(F.col("load_date") == F.lit(day))
-    merged = merge_client_load(current, load).select(*MASTER_COLUMNS)
-    path = f"{master_root}/versions/{day}-{uuid.uuid4().hex[:12]}"
-    merged.write.mode("errorifexists").parquet(path)
-    seq = (commits[-1]["seq"] + 1) if commits else 1
-    commit = spark.createDataFrame([(seq, day, path)], _COMMITS)
-    commit.coalesce(1).write.mode("append").parquet(f"{master_root}/commits")
-    commits.append({"seq": seq, "load_date": day, "path": path})
+    load = client_load_rows(clientes.where(F.col("load_date") == F.lit(day)))
+    rows = load.withColumns({"first_load": F.col("load_date"), "last_load": F.col("load_date")}).select(*MASTER_COLUMNS)
+    master.merge(rows, day, part_by_hash("identificacion", parts), lambda both: merge_client_rows(both, PART))
     return True
 
 
 def upsert_client_master(spark: SparkSession, clientes: DataFrame, master_root: str,
-                         load_dates: Iterable[str] | None = None) -> DataFrame:
-    """Merge every client load (or the given days) in day order; returns the master."""
+                         load_dates: Iterable[str] | None = None, parts: int = PARTS) -> DataFrame:
+    """Merge every client load (or the given days) in day order; returns the master.
+
+    Keep ``clientes`` partitioned by load day, so that a merge reads its load only.
+    """
     if load_dates is None:
         load_dates = [r["load_date"] for r in clientes.select("load_date").distinct().collect()]
-    commits = read_commits(spark, master_root)
+    master = client_master(spark, master_root)
     for day in sorted(load_dates):
-        merge_load(spark, master_root, clientes, day, commits)
-    master = read_master(spark, master_root)
-    if master is None:
-        raise ValueError("no client loads to merge")
-    return master
+        merge_load(master, clientes, day, parts)
+    return master.read()

@@ -21,6 +21,8 @@ from tidelake.operators import names as nm
 from tidelake.operators import quality as qa
 from tidelake.operators import sketches as sk
 from tidelake.operators import trade as tr
+from tidelake.plans import ledger as ld
+from tidelake.plans import master as ms
 from tidelake.session import work_folder
 from tidelake.sources import inbox as ib
 from tidelake.sources.tables import read_table, staged_table
@@ -178,7 +180,6 @@ def quarantine_bad_measures(spark: SparkSession, root: str) -> DataFrame:
     """Bad-measure rows, written to a quarantine folder per load day while all rows are staged, and read back."""
     from tidelake.functions.rules import standardize
     from tidelake.plans.staging import read_quarantine, write_quarantine
-    from tidelake.session import work_folder
     from tidelake.sources.staged import replace_load_partitions
 
     folder = work_folder(spark, "quarantine")
@@ -281,5 +282,24 @@ def inbox_day_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def upsert_client_master(spark: SparkSession, root: str) -> DataFrame:
     """Merge every client load in day order into a master table in a new work folder."""
-    from tidelake.plans.master import upsert_client_master as upsert
-    return upsert(spark, _cl(spark, root), work_folder(spark, "client-master"))
+    return ms.upsert_client_master(spark, by_load_day(spark, _cl(spark, root), "clientes"),
+                                   work_folder(spark, "client-master"))
+
+
+def transaction_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """Merge every load of movements in day order into a ledger in a new work folder."""
+    return ld.transaction_ledger(spark, by_load_day(spark, read_table(spark, root, "movimientos"), "movimientos"),
+                                 work_folder(spark, "ledger"))
+
+
+def monthly_invoices(spark: SparkSession, root: str) -> DataFrame:
+    """Invoice every month of movements in order, in a new work folder."""
+    return ld.monthly_invoices(spark, by_load_day(spark, read_table(spark, root, "movimientos"), "movimientos"),
+                               work_folder(spark, "invoices"))
+
+
+def by_load_day(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
+    """Write ``rows`` partitioned by load day and read them back, so that a job over one load reads that load only."""
+    path = work_folder(spark, f"{name}-by-day")
+    rows.write.partitionBy("load_date").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

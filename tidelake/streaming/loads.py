@@ -22,6 +22,7 @@ from tidelake.functions.rules import DEFAULT_RULES, ENTITY_COLUMNS, Rule, bad_me
 from tidelake.operators.trade import sales_by_client
 from tidelake.plans.staging import stage_loads
 from tidelake.sources.inbox import CSV_OPTIONS
+from tidelake.sources.versions import INCOMING, PART, VersionedTable, part_by_hash
 
 
 def raw_stream(spark: SparkSession, source_dir: str, entity: str = "transacciones",
@@ -93,25 +94,45 @@ def _replace_table(path: str):
 
 
 def read_result_table(spark: SparkSession, path: str) -> DataFrame:
-    """The current result of a streaming job kept by :func:`sales_by_client_stream` or
-    :func:`load_quality_stream`."""
+    """The current counts kept by :func:`load_quality_stream`."""
     return spark.read.parquet(path).drop(RESULT_PARTITION)
 
 
+_TOTALS = "nombre_entidad string, sales long, cantidad_total double, total_pagado double"
+#: Parts of the totals table.  A micro-batch rewrites a part as one task, so take about one for every ten million names.
+TOTALS_PARTS = 16
+
+
+def read_sales_totals(spark: SparkSession, path: str) -> DataFrame:
+    """The current totals kept by :func:`sales_by_client_stream`."""
+    return VersionedTable(spark, path, _TOTALS).read()
+
+
 def sales_by_client_stream(spark: SparkSession, source_dir: str, result_dir: str, checkpoint_dir: str,
-                           available_now: bool = True) -> StreamingQuery:
+                           available_now: bool = True, parts: int = TOTALS_PARTS) -> StreamingQuery:
     """Keep per-client sales totals current in ``result_dir`` as loads arrive.
 
-    The aggregation state (one row per name) lives in the checkpoint; after
-    each micro-batch the complete totals replace the result table, so a
-    restarted batch simply rewrites it.
+    The aggregation state (one row per name) lives in the checkpoint.  Each
+    micro-batch hands over the totals of the names that it changed, and only
+    the parts of the table that hold these are rewritten.  A batch that runs
+    again after a stop writes the same totals again.
     """
+    def update(batch: DataFrame, batch_id: int) -> None:
+        VersionedTable(batch.sparkSession, result_dir, _TOTALS).merge(
+            batch, f"batch {batch_id}", part_by_hash("nombre_entidad", parts), _newest_totals)
+
     totals = sales_by_client(standardize(raw_stream(spark, source_dir)))
-    writer = (totals.writeStream.outputMode("complete").foreachBatch(_replace_table(result_dir))
+    writer = (totals.writeStream.outputMode("update").foreachBatch(update)
               .option("checkpointLocation", checkpoint_dir))
     return _run(writer, available_now)
 
 
+def _newest_totals(both: DataFrame) -> DataFrame:
+    newest = F.max(F.struct(INCOMING, "sales", "cantidad_total", "total_pagado")).alias("newest")
+    return both.groupBy(PART, "nombre_entidad").agg(newest).select(
+        PART, "nombre_entidad", "newest.sales", "newest.cantidad_total", "newest.total_pagado")
+
+
 def load_quality(rows: DataFrame) -> DataFrame:
     """Per load day: rows, bad quantities, bad prices and missing names (raw text)."""
     return rows.groupBy("load_date").agg(
