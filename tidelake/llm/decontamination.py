@@ -7,7 +7,8 @@ compared with the item word by word.
 
 The benchmark is taken in blocks of bounded size.  A block is small enough to
 send to every machine, and all documents are compared with it in one pass
-without a shuffle, so neither side may be too large.
+without a shuffle.  Each further block takes another pass over the documents,
+written in between, so that no machine ever holds more than one block.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructType
 
-from tidelake.llm.staging import bound_batches
+from tidelake.llm.staging import bound_batches, written
 from tidelake.llm.words import constants, word_hashes
 
 #: The word places that each kind of seed looks at.  Any 3 words of 13 can differ, and one of these still fits between.
@@ -163,7 +164,8 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, text: str = "text", int
     spark = docs.sparkSession
     bound_batches(spark)
     found = F.array().cast(ArrayType(_FOUND))
-    for block in benchmark_blocks(benchmark, block_bytes):
+    blocks = benchmark_blocks(benchmark, block_bytes)
+    for left, block in zip(reversed(range(len(blocks))), blocks):
         items = sorted(block.collect(), key=lambda r: (r["item_id"] is None, r["item_id"], r["text"]))
         index = spark.sparkContext.broadcast(SeedIndex.build([tuple(r) for r in items]))
 
@@ -172,8 +174,12 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, text: str = "text", int
             return pa.array(rows, pa.list_(_FOUND_ARROW))
 
         _search = F.arrow_udf(lambda texts, search=search: search(texts), ArrayType(_FOUND))
-        found = F.concat(found, _search(F.col(text)))
-    return docs.withColumn(into, found)
+        docs = docs.withColumn(into, F.concat(found, _search(F.col(text))))
+        if left:
+            docs = written(docs, "overlaps")
+            index.destroy()
+            found = F.col(into)
+    return docs
 
 
 def contaminated_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
