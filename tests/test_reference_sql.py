@@ -9,6 +9,7 @@ from tidelake.operators import models as md
 from tidelake.operators import names as nm
 from tidelake.operators import quality as qa
 from tidelake.operators import trade as tr
+from tidelake.plans import star as sr
 from tidelake.plans import table_jobs as tj
 from tidelake.sources import inbox as ib
 
@@ -55,6 +56,7 @@ CASES = {
     "client_load_diff": cl.CLIENT_LOAD_DIFF_SQL,
     "latest_suppliers": cl.LATEST_SUPPLIERS_SQL,
     "supplier_energy_changes": cl.SUPPLIER_ENERGY_CHANGES_SQL,
+    "publish_star_schema": sr.PUBLISH_STAR_SCHEMA_SQL,
     "volume_price_regression": md.VOLUME_PRICE_REGRESSION_SQL,
     "route_exports": ib.ROUTE_EXPORTS_SQL,
     "landing_conflicts": ib.LANDING_CONFLICTS_SQL,

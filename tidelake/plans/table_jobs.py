@@ -23,6 +23,7 @@ from tidelake.operators import sketches as sk
 from tidelake.operators import trade as tr
 from tidelake.plans import ledger as ld
 from tidelake.plans import master as ms
+from tidelake.plans import star as sr
 from tidelake.session import work_folder
 from tidelake.sources import inbox as ib
 from tidelake.sources.tables import read_table, staged_table
@@ -298,6 +299,13 @@ def monthly_invoices(spark: SparkSession, root: str) -> DataFrame:
                                work_folder(spark, "invoices"))
 
 
+def publish_star_schema(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the lake as a star schema in a new work folder, and read every transaction back through it."""
+    folder = work_folder(spark, "star")
+    sr.publish_star_schema(spark, _tx(spark, root), _cl(spark, root), _pv(spark, root), folder)
+    return sr.star_rows(spark, folder)
+
+
 def by_load_day(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
     """Write ``rows`` partitioned by load day and read them back, so that a job over one load reads that load only."""
     path = work_folder(spark, f"{name}-by-day")
