@@ -2,28 +2,22 @@
 
 from __future__ import annotations
 
-import unicodedata
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidelake.functions.rules import STAGED_CLIENTES_SQL as _C
 from tidelake.functions.rules import STAGED_TRANSACCIONES_SQL as _T
+from tidelake.functions.text import without_accents
 from tidelake.operators.quality import unmatched_sales
 from tidelake.operators.trade import sales_by_client
 
-# Letters with an accent in one character, and the plain letter of each, as Unicode composes them.
-_PLAIN = {chr(c): parts[0] for c in range(0x80, 0x2000)
-          if len(parts := unicodedata.normalize("NFD", chr(c))) > 1 and not unicodedata.combining(parts[0])}
-
 
 def folded_name(name: Column) -> Column:
     """A name without accents, case, spaces and signs; null if no letter or digit is left.
 
     Accents are dropped whether they are part of a letter or follow it.
     """
-    plain = F.translate(F.lower(name), "".join(_PLAIN), "".join(_PLAIN.values()))
-    return F.nullif(F.regexp_replace(plain, r"[^\p{L}\p{Nd}]", ""), F.lit(""))
+    return F.nullif(F.regexp_replace(without_accents(F.lower(name)), r"[^\p{L}\p{Nd}]", ""), F.lit(""))
 
 
 def repair_sale_names(transacciones: DataFrame, clientes: DataFrame) -> DataFrame:
