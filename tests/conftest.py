@@ -75,7 +75,7 @@ def assert_same_rows(actual, expected, rel=1e-5):
         assert all(_close(x, y, rel) for x, y in zip(ra, re_)), f"rows differ: {ra} != {re_}"
 
 
-def duckdb_rows(root: str, sql: str, tables=("clientes", "proveedores", "transacciones", "export_files")):
+def duckdb_rows(root: str, sql: str, tables=("clientes", "proveedores", "transacciones", "export_files", "movimientos")):
     import duckdb
 
     con = duckdb.connect()

@@ -6,7 +6,7 @@ import pytest
 
 from tests.conftest import assert_same_rows, duckdb_rows
 from tidelake.plans import history, ledger
-from tidelake.sources.versions import PART, VersionedTable
+from tidelake.sources.versions import FOLDERS, PART, VersionedTable
 
 COLUMNS = ("id_transaccion long, exportado_en timestamp, tipo_transaccion string, nombre_entidad string, "
            "cantidad_comprada string, precio string, tipo_energia string, load_date string")
@@ -53,6 +53,19 @@ def test_a_merge_keeps_the_parts_it_does_not_touch(spark, tmp_path, exports):
     assert {part for part in before if table.folders()[part] != before[part]} == {"0"}
 
 
+def test_merges_write_their_own_rows_and_seldom_the_whole_ledger(spark, tmp_path, exports):
+    table = ledger.open_ledger(spark, str(tmp_path / "ledger"))
+    rows = exports.where("load_date = '2024-01-01'")
+    ledger.merge_exports(table, rows, "first")
+    for n in range(FOLDERS + 1):
+        ledger.merge_exports(table, rows.where("id_transaccion = 1"), f"again {n}")
+    written = [spark.read.parquet(str(folder)).count() for folder in (tmp_path / "ledger/data").iterdir()]
+    assert sorted(written) == [1] * (FOLDERS + 1) + [3, 3]
+    again = ledger.open_ledger(spark, str(tmp_path / "ledger"))
+    assert [len(found) for found in again.folders().values()] == [2] and again.read().count() == 3
+    assert again.read(version=5).count() == 3
+
+
 def test_invoices_add_up_to_the_last_ledger(spark, tmp_path, exports):
     root = str(tmp_path / "invoices")
     early = ledger.monthly_invoices(spark, exports.where("load_date < '2024-03'"), root).collect()

@@ -7,7 +7,7 @@ export that holds, so that loads can be merged in any order, and
 :func:`ledger_rows` stages it on reading.
 
 IDs are given out in order, so the ledger is in parts by ranges of IDs: a load
-rewrites the newest parts and those of the transactions that it corrects.
+adds to the newest parts and to those of the transactions that it corrects.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ _LEDGER = ("id_transaccion long, " + ", ".join(f"{c} string" for c in VALUES)
 _LEDGER_COLUMNS = ["id_transaccion", *VALUES, "exportado_en", "held_load", "first_load"]
 _INVOICES = "nombre_entidad string, month string, new_amount decimal(38,8), adjustments decimal(38,8), invoiced decimal(38,8)"
 
-#: IDs in one part of the ledger.  A merge rewrites a part as one task.
+#: IDs in one part of the ledger.
 IDS_PER_PART = 5_000_000
 
 
@@ -45,7 +45,7 @@ def holding_exports(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def open_ledger(spark: SparkSession, root: str) -> VersionedTable:
-    return VersionedTable(spark, root, _LEDGER)
+    return VersionedTable(spark, root, _LEDGER, holding_exports)
 
 
 def merge_exports(ledger: VersionedTable, movimientos: DataFrame, label: str, ids_per_part: int = IDS_PER_PART) -> bool:
@@ -57,7 +57,7 @@ def merge_exports(ledger: VersionedTable, movimientos: DataFrame, label: str, id
         return False
     rows = holding_exports(movimientos.withColumns({"held_load": F.col("load_date"), "first_load": F.col("load_date")}))
     part = F.floor(F.col("id_transaccion") / F.lit(ids_per_part))
-    ledger.merge(rows.select(*_LEDGER_COLUMNS), label, part, lambda both: holding_exports(both, PART))
+    ledger.add(rows.select(*_LEDGER_COLUMNS), label, part)
     return True
 
 
