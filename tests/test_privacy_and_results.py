@@ -4,6 +4,7 @@ import hashlib
 import hmac
 import os
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from tests.conftest import assert_same_rows, duckdb_rows
 from tidelake.functions.rules import standardize
 from tidelake.operators import forecast, names
 from tidelake.operators.lake_queries import sales_with_clients
-from tidelake.plans import erasure, sharing, staging
+from tidelake.plans import daily, erasure, sharing, staging
 from tidelake.sources import catalog, inbox, results, staged
 from tidelake.sources.tables import read_table
 
@@ -178,3 +179,12 @@ def test_forecasts_use_earlier_days_only_and_stay_near_a_plain_mean(spark, sf000
     assert len({r["load_date"] for r in coming}) == 14 and min(r["load_date"] for r in coming) > held_out[-1]
     for empty in (forecast.forecast_held_out_days(sales.where("false")), forecast.forecast_next_days(sales.where("false"))):
         assert empty.count() == 0
+
+
+def test_results_of_daily_runs_are_compressed_and_read_back(spark, tmp_path):
+    rows = spark.createDataFrame([(' made up, "quoted" ', None)] * 3, "name string, city string")
+    saved = daily.save_results({"all": rows}, f"{tmp_path}/results", "run-1")["all"]
+    assert saved["rows"] == 3
+    files = [f.name for f in Path(saved["path"]).iterdir() if f.name.startswith("part-")]
+    assert files and all(name.endswith(".csv.gz") for name in files)
+    assert [tuple(r) for r in results.read_results_csv(spark, saved["path"]).collect()] == [(' made up, "quoted" ', "")] * 3
