@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from tests.conftest import assert_same_rows, duckdb_rows
-from tidelake.plans import history, ledger
+from tidelake.plans import history, ledger, master
 from tidelake.sources.versions import FOLDERS, PART, VersionedTable
 
 COLUMNS = ("id_transaccion long, exportado_en timestamp, tipo_transaccion string, nombre_entidad string, "
@@ -107,3 +107,15 @@ def test_an_empty_table(spark, tmp_path):
     assert table.version == 0 and table.read().count() == 0
     table.replace(table.read().selectExpr("*", f"'0' AS {PART}"), "nothing")
     assert table.version == 1 and table.read().count() == 0 and table.changes() == {"nothing": 1}
+
+
+def test_a_load_adds_only_its_own_clients_to_the_master(spark, tmp_path):
+    schema = "tipo_identificacion string, identificacion string, nombre string, ciudad string, load_date string"
+    # Made-up clients.
+    rows = spark.createDataFrame([("CC", "1", "Ana", None, "2024-01-01"), ("CC", "2", "Luz", "Cali", "2024-01-01"),
+                                  ("CC", "1", "Ana", "Pasto", "2024-01-02")], schema)
+    table = master.upsert_client_master(spark, rows, str(tmp_path / "master"), parts=1)
+    assert {(r["identificacion"], r["ciudad"], r["first_load"], r["last_load"]) for r in table.collect()} == {
+        ("1", "Pasto", "2024-01-01", "2024-01-02"), ("2", "Cali", "2024-01-01", "2024-01-01")}
+    written = [spark.read.parquet(str(folder)).count() for folder in (tmp_path / "master/data").iterdir()]
+    assert sorted(written) == [1, 2]

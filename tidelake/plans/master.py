@@ -1,9 +1,9 @@
 """A client master table kept current by merging client loads one at a time.
 
 The master is a :class:`~tidelake.sources.versions.VersionedTable` in parts by
-a hash of the document number.  A merge reads one load and the parts that its
-documents fall in, and publishes them in one step, so a merge that fails leaves
-the previous master current.  Merging a load that is already in the master does
+a hash of the document number.  A merge reads one load, adds its documents to
+the parts they fall in and publishes them in one step, so a merge that fails
+leaves the previous master current.  Merging a load that is already in the master does
 nothing, and the merge rule itself doesn't depend on the order of loads
 (:func:`tidelake.operators.clients.merge_client_rows`).
 """
@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from tidelake.functions.rules import validate_load_date
 from tidelake.operators.clients import MASTER_COLUMNS, client_load_rows, merge_client_rows
-from tidelake.sources.versions import PART, VersionedTable, part_by_hash
+from tidelake.sources.versions import VersionedTable, part_by_hash
 
-#: Parts of a new master.  A merge rewrites a part as one task, so take about one for every ten million clients.
+#: Parts of a new master; take about one for every ten million clients.
 PARTS = 16
 _MASTER = ("identificacion string, tipo_identificacion string, nombre string, ciudad string, "
            "first_load string, last_load string")
@@ -27,7 +27,7 @@ _MASTER = ("identificacion string, tipo_identificacion string, nombre string, ci
 
 def client_master(spark: SparkSession, master_root: str) -> VersionedTable:
     """The master below ``master_root``; ``read()`` gives its rows."""
-    return VersionedTable(spark, master_root, _MASTER)
+    return VersionedTable(spark, master_root, _MASTER, merge_client_rows)
 
 
 def merge_load(master: VersionedTable, clientes: DataFrame, load_date: str, parts: int = PARTS) -> bool:
@@ -40,7 +40,7 @@ def merge_load(master: VersionedTable, clientes: DataFrame, load_date: str, part
         return False
     load = client_load_rows(clientes.where(F.col("load_date") == F.lit(day)))
     rows = load.withColumns({"first_load": F.col("load_date"), "last_load": F.col("load_date")}).select(*MASTER_COLUMNS)
-    master.merge(rows, day, part_by_hash("identificacion", parts), lambda both: merge_client_rows(both, PART))
+    master.add(rows, day, part_by_hash("identificacion", parts))
     return True
 
 
