@@ -46,3 +46,12 @@ def test_reports_read_only_the_columns_they_need(spark, tmp_path):
     plan = _plan(tr.sales_by_client(spark.table("t_plans2.transacciones")))
     assert "ReadSchema: struct<tipo_transaccion:string,nombre_entidad:string,cantidad_comprada:float,precio:float>" in plan
     assert "PythonUDF" not in plan
+
+
+def test_loads_are_not_sorted_by_day_before_they_are_written(spark, scratch):
+    spark.sql(f"CREATE TABLE unsorted_days (id LONG, load_date STRING) USING parquet PARTITIONED BY (load_date) LOCATION '{scratch}/days'")
+    try:
+        plan = spark.sql("EXPLAIN INSERT INTO unsorted_days SELECT id, string(id % 3) FROM range(9)").first()[0]
+    finally:
+        spark.sql("DROP TABLE unsorted_days")
+    assert "InsertIntoHadoopFsRelation" in plan and "Sort" not in plan
