@@ -1,10 +1,13 @@
 """Physical plans: pushdown, pruning, no shuffle in staging, no Python in the hot path."""
 
+from pyspark.sql import functions as F
+
 from tests.lake_helpers import TX_HEADER, write_csv
 from tidelake.operators import lake_queries as lq
 from tidelake.operators import trade as tr
 from tidelake.plans import staging
 from tidelake.sources import catalog
+from tidelake.sources.tables import read_table
 
 # Made-up transaction rows for the plan checks.
 ROWS = [("venta", "Ana", "10", "2.5", "eolica"), ("compra", "Gen", "3", "7", "solar")]
@@ -55,3 +58,16 @@ def test_loads_are_not_sorted_by_day_before_they_are_written(spark, scratch):
     finally:
         spark.sql("DROP TABLE unsorted_days")
     assert "InsertIntoHadoopFsRelation" in plan and "Sort" not in plan
+
+
+def test_a_task_scans_a_bounded_part_of_a_table(spark, scratch):
+    (spark.range(6_000_000).select(F.rand(1).alias("x")).coalesce(1).write.option("parquet.block.size", 1 << 20)
+     .parquet(f"{scratch}/numbers.parquet"))  # 48 MB
+    settings = {"spark.sql.files.maxPartitionBytes": "128m", "spark.sql.files.minPartitionNum": "1"}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        sizes = read_table(spark, scratch, "numbers").groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+    assert sum(r["count"] for r in sizes) == 6_000_000 and max(r["count"] for r in sizes) * 8 < 36 << 20
