@@ -60,6 +60,18 @@ def test_loads_are_not_sorted_by_day_before_they_are_written(spark, scratch):
     assert "InsertIntoHadoopFsRelation" in plan and "Sort" not in plan
 
 
+def test_rows_of_a_table_are_not_sorted_by_day_before_they_are_written(spark, scratch):
+    spark.range(9).selectExpr("id", "string(id % 3) AS load_date").write.parquet(f"{scratch}/rows.parquet")
+    spark.conf.set("spark.sql.maxConcurrentOutputFileWriters", "0")
+    read_table(spark, scratch, "rows").createOrReplaceTempView("table_rows")
+    spark.sql(f"CREATE TABLE days_of_rows (id LONG, load_date STRING) USING parquet PARTITIONED BY (load_date) LOCATION '{scratch}/days'")
+    try:
+        plan = spark.sql("EXPLAIN INSERT INTO days_of_rows SELECT id, load_date FROM table_rows").first()[0]
+    finally:
+        spark.sql("DROP TABLE days_of_rows")
+    assert "InsertIntoHadoopFsRelation" in plan and "Sort" not in plan
+
+
 def test_a_task_scans_a_bounded_part_of_a_table(spark, scratch):
     (spark.range(6_000_000).select(F.rand(1).alias("x")).coalesce(1).write.option("parquet.block.size", 1 << 20)
      .parquet(f"{scratch}/numbers.parquet"))  # 48 MB
