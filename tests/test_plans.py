@@ -83,3 +83,14 @@ def test_a_task_scans_a_bounded_part_of_a_table(spark, scratch):
     finally:
         spark.conf.unset("spark.sql.files.minPartitionNum")
     assert sum(r["count"] for r in sizes) == 6_000_000 and max(r["count"] for r in sizes) * 8 < 36 << 20
+
+
+def test_tasks_group_a_bounded_part_of_the_rows(spark, scratch):
+    spark.range(3_000_000).select(F.rand(2).alias("x")).write.parquet(f"{scratch}/values.parquet")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    try:
+        groups = read_table(spark, scratch, "values").groupBy("x").count().groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert sum(r["count"] for r in groups) > 2_900_000 and max(r["count"] for r in groups) < 1_500_000
