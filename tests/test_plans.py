@@ -85,6 +85,21 @@ def test_a_task_scans_a_bounded_part_of_a_table(spark, scratch):
     assert sum(r["count"] for r in sizes) == 6_000_000 and max(r["count"] for r in sizes) * 8 < 36 << 20
 
 
+def test_joins_do_not_sort_the_rows_of_a_frequent_name(spark, scratch):
+    spark.range(200_000).selectExpr("'Ana' AS name", "id").write.parquet(f"{scratch}/sales.parquet")
+    spark.range(5).selectExpr("if(id = 0, 'Ana', string(id)) AS name", "id AS client").write.parquet(f"{scratch}/clients.parquet")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        spark.conf.set("spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold", "0")
+        joined = read_table(spark, scratch, "sales").join(read_table(spark, scratch, "clients"), "name")
+        assert len(joined.collect()) == 200_000
+        final = _plan(joined).split("Initial Plan")[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "ShuffledHashJoin" in final and "Sort " not in final
+
+
 def test_tasks_group_a_bounded_part_of_the_rows(spark, scratch):
     spark.range(3_000_000).select(F.rand(2).alias("x")).write.parquet(f"{scratch}/values.parquet")
     before = spark.conf.get("spark.sql.shuffle.partitions")
