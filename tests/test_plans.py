@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from tests.lake_helpers import TX_HEADER, write_csv
 from tidelake.operators import lake_queries as lq
+from tidelake.operators import quality
 from tidelake.operators import trade as tr
 from tidelake.plans import staging
 from tidelake.sources import catalog
@@ -85,6 +86,16 @@ def test_a_task_scans_a_bounded_part_of_a_table(spark, scratch):
     assert sum(r["count"] for r in sizes) == 6_000_000 and max(r["count"] for r in sizes) * 8 < 36 << 20
 
 
+def test_sales_are_counted_by_name_before_they_are_matched_to_clients(spark):
+    # One name can have a tenth of all sales, which would all go to one task.
+    sales = spark.createDataFrame([("venta", n, "2024-01-01") for n in ["Ana", None, "Beto", "Beto"]],
+                                  "tipo_transaccion string, nombre_entidad string, load_date string")
+    found = quality.unmatched_sales(sales, spark.createDataFrame([("Ana",), ("Ana",), (None,)], "nombre string"))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join") < plan.index("Aggregate [nombre_entidad")
+    assert sorted(map(tuple, found.collect()), key=str) == [("Beto", 2, "2024-01-01", "2024-01-01"), (None, 1, "2024-01-01", "2024-01-01")]
+
+
 def test_joins_do_not_sort_the_rows_of_a_frequent_name(spark, scratch):
     spark.range(200_000).selectExpr("'Ana' AS name", "id").write.parquet(f"{scratch}/sales.parquet")
     spark.range(5).selectExpr("if(id = 0, 'Ana', string(id)) AS name", "id AS client").write.parquet(f"{scratch}/clients.parquet")
