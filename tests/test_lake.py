@@ -292,3 +292,12 @@ def test_named_staging_helpers(spark, tmp_path):
     write_csv(tmp_path / "in" / "otros.txt", ["a"], [("1",)])
     routed = {r["file_name"]: r["accepted"] for r in inbox.route_inbox(spark, str(tmp_path / "in")).collect()}
     assert routed == {"clientes.csv": True, "otros.txt": False}
+
+
+def test_raw_loads_can_be_compressed(spark, tmp_path):
+    write_csv(tmp_path / "in" / "clientes.csv", CLIENT_HEADER, DAY1_CLIENTS)
+    raw = str(tmp_path / "raw")
+    inbox.land_exports_many(spark, {"2024-01-01": str(tmp_path / "in")}, raw, compression="gzip")
+    files = [p.name for p in (tmp_path / "raw" / "clientes" / "load_date=2024-01-01").glob("part-*")]
+    assert files and all(name.endswith(".csv.gz") for name in files)
+    assert staging.stage_load(spark, raw, str(tmp_path / "st"), "clientes", "2024-01-01") == len(DAY1_CLIENTS)
