@@ -120,3 +120,10 @@ def test_tasks_group_a_bounded_part_of_the_rows(spark, scratch):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert sum(r["count"] for r in groups) > 2_900_000 and max(r["count"] for r in groups) < 1_500_000
+
+
+def test_distinct_rows_of_a_load_are_counted_in_many_parts(spark, scratch):
+    spark.range(9).selectExpr("string(id) AS nombre", "'2024-01-01' AS load_date").write.parquet(f"{scratch}/exports.parquet")
+    counts = quality.load_row_counts({"exports": read_table(spark, scratch, "exports")})
+    assert "hashpartitioning(nombre" in _plan(counts) and _plan(counts).count(", 1000)") == 2
+    assert [tuple(r) for r in counts.collect()] == [("exports", "2024-01-01", 9, 9)]
